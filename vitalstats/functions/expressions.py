@@ -16,11 +16,25 @@ from vitalstats.functions.layout import AGE_BANDS, DEFAULT_BAND, REVISION_FILES
 # A count cell is a decimal or exponent number with optional sign and
 # surrounding white space: ' 3', '3.0', '-2', '1e3'. Anything else ('..',
 # '1,204', 'n/a', 'NaN', '3d') reads as null.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_TEXT = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 # A plain count is one or more ASCII digits and nothing else.
-PLAIN_COUNT_PATTERN = r"^[0-9]+$"
-# An integer year with optional surrounding white space.
-YEAR_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+PLAIN_COUNT_TEXT = r"[0-9]+"
+# An integer year with optional surrounding white space; group 1 is the number.
+YEAR_TEXT = r"\s*([+-]?[0-9]+)\s*"
+
+
+def full_match(pattern: str) -> str:
+    """Anchor a pattern so that it must match the whole text.
+
+    ``\\z`` rather than ``$``: in Java regular expressions ``$`` also
+    matches before a final line break, which would accept '3\\n'.
+    """
+    return f"^(?:{pattern})\\z"
+
+
+NUMBER_PATTERN = full_match(NUMBER_TEXT)
+PLAIN_COUNT_PATTERN = full_match(PLAIN_COUNT_TEXT)
+YEAR_PATTERN = full_match(YEAR_TEXT)
 
 
 def _col(c: str | Column) -> Column:

@@ -49,14 +49,15 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
                     salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Equi-join a large frame with a frame expected to be small.
 
-    ``how`` is 'inner' or 'left' (the large side is kept). The small side is
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the large side
+    is the one kept). The small side is
     broadcast when its row count is proven to be at most
     ``max_broadcast_rows``. Otherwise both sides shuffle on the keys plus a
     salt: each large-side row takes a salt from its position in its input
     split (stable when a task is retried), and the small side is replicated
     once per salt value, so a hot key is spread over ``salt_buckets`` tasks.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} is not supported here")
     on = list(on)
     if max_broadcast_rows > 0 and has_at_most(small, max_broadcast_rows):

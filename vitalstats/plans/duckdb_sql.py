@@ -8,7 +8,7 @@ imported.
 
 from __future__ import annotations
 
-from vitalstats.functions.expressions import NUMBER_PATTERN, PLAIN_COUNT_PATTERN, YEAR_PATTERN
+from vitalstats.functions.expressions import NUMBER_TEXT, PLAIN_COUNT_TEXT, YEAR_PATTERN
 from vitalstats.functions.layout import (
     AGE_BANDS,
     DEATH_SLOTS,
@@ -29,7 +29,7 @@ def _quote(values) -> str:
 
 
 def _num(x: str) -> str:
-    return (f"(CASE WHEN regexp_full_match({x}, '{NUMBER_PATTERN[1:-1]}') "
+    return (f"(CASE WHEN regexp_full_match({x}, '{NUMBER_TEXT}') "
             f"THEN TRY_CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END)")
 
 
@@ -193,7 +193,7 @@ FROM mort_deaths WHERE source_file IN ({_FILES})
 GROUP BY ALL
 """
 
-_CELL_FILTER = f"value IS NOT NULL AND NOT regexp_full_match(value, '{PLAIN_COUNT_PATTERN[1:-1]}')"
+_CELL_FILTER = f"value IS NOT NULL AND NOT regexp_full_match(value, '{PLAIN_COUNT_TEXT}')"
 
 BAD_COUNT_CELLS_SQL = f"""
 SELECT * FROM (

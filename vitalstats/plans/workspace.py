@@ -7,6 +7,7 @@ sub-folder, so a run never touches the files of another.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -14,13 +15,21 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session running in local mode with no such setting gets a fresh
+    temporary folder, registered as its checkpoint folder; on a cluster the
+    setting is required, since a machine-local folder is not shared.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
