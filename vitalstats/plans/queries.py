@@ -23,7 +23,6 @@ from vitalstats.functions.layout import (
 )
 from vitalstats.operators import dashboard, quality
 from vitalstats.operators.rates import (
-    PUBLISHED_SCHEMA,
     band_totals,
     conform_schema,
     death_rates,
@@ -34,14 +33,20 @@ from vitalstats.operators.reshape import (
     unpivot_population,
 )
 from vitalstats.plans import aggregate as aggregate_job
+from vitalstats.plans import archives as archive_job
 from vitalstats.plans import prepare as prepare_job
 from vitalstats.plans.workspace import run_folder
+from vitalstats.sources import links
+from vitalstats.sources.csv_files import load_death_files
 from vitalstats.sources.sinks import publish_table, require_non_empty, write_parquet
-from vitalstats.sources.tables import read_mortality, read_table, DEATHS, POPULATION
-
-_RATE_FIELDS = [f.name for f in PUBLISHED_SCHEMA.fields]
-COUNTRY_RATE_COLUMNS = COUNTRY_RATE_KEYS + ["death_percentage"]
-
+from vitalstats.sources.tables import (
+    ARCHIVES,
+    DEATHS,
+    INDEX_PAGES,
+    POPULATION,
+    read_mortality,
+    read_table,
+)
 
 # --- preparation and publication -------------------------------------------------------
 
@@ -271,3 +276,59 @@ def input_file_check(spark: SparkSession, folder: str) -> DataFrame:
         counts.unpersist()
         raise ValueError("; ".join(problems))
     return counts
+
+
+# --- index pages and archives ---------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every anchor with an href in every fetched index page."""
+    return links.extract_links(read_table(spark, folder, INDEX_PAGES))
+
+
+def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive links to fetch, with their absolute address and object name."""
+    return links.archive_manifest(read_table(spark, folder, INDEX_PAGES))
+
+
+def archive_download_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked archive names against the archive objects already stored."""
+    manifest = links.archive_manifest(read_table(spark, folder, INDEX_PAGES))
+    return links.download_gaps(manifest, read_table(spark, folder, ARCHIVES))
+
+
+def _unzip(spark: SparkSession, folder: str, job: str) -> archive_job.UnzipResult:
+    objects = read_table(spark, folder, ARCHIVES)
+    return archive_job.unzip_archives(objects, run_folder(spark, job))
+
+
+def unzip_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Winning member of every flattened name, extracted to the run's extracted folder."""
+    return _unzip(spark, folder, "unzip_archives").winners
+
+
+def stage_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted members other than spreadsheets and PDF documents, staged for reading."""
+    return archive_job.staged_members(_unzip(spark, folder, "stage_members"))
+
+
+def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of every member of every stored archive."""
+    return archive_job.member_audit(_unzip(spark, folder, "archive_members"))
+
+
+def archives_to_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole data path from stored archives to the published Australian rates."""
+    objects = read_table(spark, folder, ARCHIVES)
+    return archive_job.archives_to_rates(objects, run_folder(spark, "archives_to_rates"))
+
+
+def load_staged_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged death files loaded as one text table tagged with their file name."""
+    result = _unzip(spark, folder, "load_staged_deaths")
+    loaded = load_death_files(spark, result.staged)
+    if loaded is None:
+        raise ValueError("no staged death file to load")
+    out = f"{result.staged.rsplit('/', 1)[0]}/staged_deaths"
+    write_parquet(loaded, out)
+    return spark.read.parquet(out)
