@@ -26,6 +26,7 @@ from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
     death_rates,
+    sort_rates,
 )
 from vitalstats.operators.reshape import (
     select_death_files,
@@ -39,6 +40,12 @@ from vitalstats.plans.workspace import run_folder
 from vitalstats.sources import links
 from vitalstats.sources.csv_files import load_death_files
 from vitalstats.sources.sinks import publish_table, require_non_empty, write_parquet
+from vitalstats.streaming.staging import (
+    ArchiveStager,
+    RatesRefresh,
+    archive_table_stream,
+    start_staging,
+)
 from vitalstats.sources.tables import (
     ARCHIVES,
     DEATHS,
@@ -332,3 +339,27 @@ def load_staged_deaths(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{result.staged.rsplit('/', 1)[0]}/staged_deaths"
     write_parquet(loaded, out)
     return spark.read.parquet(out)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_table_stream(spark, folder, pattern=f"{ARCHIVES}.parquet")
+
+
+def archive_stream_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage archive members as a stream of arriving archive objects; final staged rows."""
+    work = run_folder(spark, "archive_stream_staging")
+    stager = ArchiveStager(work)
+    start_staging(_archive_stream(spark, folder), stager, f"{work}/checkpoint").awaitTermination()
+    return stager.staged_rows(spark)
+
+
+def rates_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the Australian rates as archive objects arrive; final published rows."""
+    work = run_folder(spark, "rates_on_arrival")
+    refresh = RatesRefresh(work)
+    stager = ArchiveStager(work, on_batch=refresh)
+    start_staging(_archive_stream(spark, folder), stager, f"{work}/checkpoint").awaitTermination()
+    return sort_rates(refresh.published(spark))

@@ -154,7 +154,8 @@ def is_staged(name: str | Column = "name",
     return ~cond if cond is not None else F.lit(True)
 
 
-def _filesystem(folder: str):
+def filesystem_for(folder: str):
+    """A pyarrow file system and path for a folder given as a path or URI."""
     from pyarrow import fs
 
     if folder.startswith("file:") and not folder.startswith("file://"):
@@ -183,10 +184,10 @@ def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[st
     lowered = tuple(s.lower() for s in suffixes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ex_fs, ex_root = _filesystem(extract_folder)
+        ex_fs, ex_root = filesystem_for(extract_folder)
         ex_fs.create_dir(ex_root, recursive=True)
         if stage_folder is not None:
-            st_fs, st_root = _filesystem(stage_folder)
+            st_fs, st_root = filesystem_for(stage_folder)
             st_fs.create_dir(st_root, recursive=True)
         for batch in batches:
             paths = batch.column("path")
