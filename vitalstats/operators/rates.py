@@ -168,8 +168,15 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
 
 
 def conform_schema(df: DataFrame, schema: StructType = PUBLISHED_SCHEMA) -> DataFrame:
-    """Select the schema's fields by name, cast to their types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's fields by name, cast to their types.
+
+    Fields the schema marks nullable become nullable even where the input
+    column cannot be null (a band label, say); values are unchanged.
+    """
+    def field(f):
+        c = F.col(f.name).cast(f.dataType)
+        return (F.when(c.isNotNull(), c) if f.nullable else c).alias(f.name)
+    return df.select(*[field(f) for f in schema.fields])
 
 
 def sort_rates(df: DataFrame, keys: Sequence[str] = RATE_KEYS) -> DataFrame:
