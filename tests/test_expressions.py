@@ -63,3 +63,14 @@ def test_sum_skipping_nulls(spark):
     df = spark.createDataFrame([(1.0, None, 2.0), (None, None, None)], "a double, b double, c double")
     got = [r[0] for r in df.select(sum_skipping_nulls([F.col("a"), F.col("b"), F.col("c")])).collect()]
     assert got == [3.0, None]
+
+
+def test_name_and_column_forms_agree(spark):
+    values = ["3", " 3", "1e3", "..", None, "2010", " 2011", "2010.0", "A009", "1000", "I64",
+              "7", "22", "Morticd9", "MortIcd7", "it's", "a`b"]
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    for fn in [parse_count, year_as_int, format_cause, age_band, revision_of,
+               lambda c: age_band(c, default=None)]:
+        by_name = [r[0] for r in df.select(fn("x")).collect()]
+        by_column = [r[0] for r in df.select(fn(F.col("x"))).collect()]
+        assert by_name == by_column

@@ -37,13 +37,43 @@ PLAIN_COUNT_PATTERN = full_match(PLAIN_COUNT_TEXT)
 YEAR_PATTERN = full_match(YEAR_TEXT)
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Builders of SQL expression text. Wide rows need the same expression for
+# dozens of columns; building each as one SQL text costs one call into the
+# JVM instead of one per function application.
+
+
+def parse_count_sql(x: str) -> str:
+    """SQL for ``parse_count`` of the SQL expression ``x``."""
+    return f"CASE WHEN {x} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({x} AS DOUBLE) END"
+
+
+def sum_skipping_nulls_sql(values: Sequence[str]) -> str:
+    """SQL for ``sum_skipping_nulls`` of SQL expressions."""
+    if not values:
+        return "CAST(NULL AS DOUBLE)"
+    present = " OR ".join(f"({v}) IS NOT NULL" for v in values)
+    total = " + ".join(f"coalesce({v}, 0D)" for v in values)
+    return f"CASE WHEN {present} THEN {total} END"
+
+
 def parse_count(c: str | Column) -> Column:
     """Read a text count as a double; text that is not a number gives null."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_count_sql(quote(c)))
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
@@ -57,7 +87,10 @@ def year_as_int(c: str | Column) -> Column:
 
     '2011' and ' 2011' give 2011; '2010.0' and '201x' give null.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        x = quote(c)
+        return F.expr(f"CASE WHEN {x} RLIKE r'{YEAR_PATTERN}' "
+                      f"THEN try_cast(regexp_extract({x}, r'{YEAR_PATTERN}', 1) AS INT) END")
     return F.when(c.rlike(YEAR_PATTERN),
                   F.regexp_extract(c, YEAR_PATTERN, 1).try_cast("int"))
 
@@ -68,7 +101,10 @@ def format_cause(c: str | Column) -> Column:
     'A009' becomes 'A00.9' and '1000' becomes '100.0'; codes of any other
     length, and null, pass through unchanged.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        x = quote(c)
+        return F.expr(f"CASE WHEN length({x}) = 4 "
+                      f"THEN concat(substring({x}, 1, 3), '.', substring({x}, 4, 1)) ELSE {x} END")
     return F.when(F.length(c) == 4,
                   F.concat(F.substring(c, 1, 3), F.lit("."), F.substring(c, 4, 1))
                   ).otherwise(c)
@@ -81,7 +117,12 @@ def age_band(c: str | Column, bands: Mapping[str, Sequence[str]] = AGE_BANDS,
     Slots named in no band get ``default``; with ``default=None`` they get
     null, which lets a caller leave them out.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        x = quote(c)
+        whens = " ".join(f"WHEN {x} IN ({', '.join(sql_text(v) for v in slots)}) "
+                         f"THEN {sql_text(label)}" for label, slots in bands.items())
+        other = sql_text(default) if default is not None else "CAST(NULL AS STRING)"
+        return F.expr(f"CASE {whens} ELSE {other} END" if whens else other)
     expr = None
     for label, slots in bands.items():
         cond = c.isin(list(slots))
@@ -93,7 +134,11 @@ def age_band(c: str | Column, bands: Mapping[str, Sequence[str]] = AGE_BANDS,
 
 def revision_of(c: str | Column, files: Mapping[str, int] = REVISION_FILES) -> Column:
     """ICD revision of a death file name; null for files that are not death files."""
-    c = _col(c)
+    if isinstance(c, str):
+        x = quote(c)
+        whens = " ".join(f"WHEN {x} = {sql_text(name)} THEN {int(revision)}"
+                         for name, revision in files.items())
+        return F.expr(f"CAST(CASE {whens} END AS INT)" if whens else "CAST(NULL AS INT)")
     expr = None
     for name, revision in files.items():
         cond = c == F.lit(name)

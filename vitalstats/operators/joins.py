@@ -93,18 +93,17 @@ def join_population(deaths: DataFrame, population: DataFrame, countries: DataFra
     and age group, and then with every country row of equal code. Text is
     compared exactly, nulls never match, and repeated keys multiply.
     """
-    d = deaths.select("Country", "Year", "Sex", "List", "Cause", "icd_code",
-                      *[F.col(c).alias(f"__d{i}") for i, c in enumerate(DEATH_SLOTS, 1)])
+    d = deaths.selectExpr("Country", "Year", "Sex", "List", "Cause", "icd_code",
+                          *[f"`{c}` AS __d{i}" for i, c in enumerate(DEATH_SLOTS, 1)])
     d = join_country(d, countries, **join_options)
-    p = population.select(*WIDE_JOIN_KEYS,
-                          *[F.col(c).alias(f"__p{i}") for i, c in enumerate(POP_SLOTS, 1)])
+    p = population.selectExpr(*WIDE_JOIN_KEYS,
+                              *[f"`{c}` AS __p{i}" for i, c in enumerate(POP_SLOTS, 1)])
     pairs = join_small_side(d, p, WIDE_JOIN_KEYS, "inner", **join_options)
     ids = ["Country", "Year", "Sex", "List", "Cause", "icd_code", "country_name"]
-    slots = [F.struct(F.col(f"__d{i}").alias("death_count"),
-                      F.col(f"__p{i}").alias("population")).alias(label)
+    slots = [f"named_struct('death_count', __d{i}, 'population', __p{i}) AS `{label}`"
              for i, label in enumerate(SLOT_LABELS, 1)]
-    long = pairs.select(*ids, *slots).unpivot(ids, list(SLOT_LABELS), "age_group", "__pair")
-    return long.select(*[
-        F.col(f"__pair.{c}").alias(c) if c in ("death_count", "population") else F.col(c)
+    long = pairs.selectExpr(*ids, *slots).unpivot(ids, list(SLOT_LABELS), "age_group", "__pair")
+    return long.selectExpr(*[
+        f"__pair.{c} AS {c}" if c in ("death_count", "population") else c
         for c in PREPARED_COLUMNS
     ])

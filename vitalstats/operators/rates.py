@@ -29,7 +29,9 @@ from vitalstats.functions.expressions import (
     age_band,
     format_cause,
     parse_count,
-    sum_skipping_nulls,
+    parse_count_sql,
+    quote,
+    sum_skipping_nulls_sql,
     year_as_int,
 )
 from vitalstats.functions.layout import (
@@ -135,8 +137,9 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     Country, Year, Sex and Cause; population per Country, Year and Sex), so
     repeated and sub-national rows are counted once instead of multiplying.
     """
-    d = deaths.select("Country", "Year", "Sex", "Cause",
-                      *[parse_count(c).alias(f"__d{i}") for i, c in enumerate(DEATH_SLOTS, 1)])
+    d = deaths.selectExpr(
+        "Country", "Year", "Sex", "Cause",
+        *[f"{parse_count_sql(quote(c))} AS __d{i}" for i, c in enumerate(DEATH_SLOTS, 1)])
     if collapse:
         d = d.groupBy("Country", "Year", "Sex", "Cause").agg(
             *[F.sum(f"__d{i}").alias(f"__d{i}") for i in range(1, 27)])
@@ -144,8 +147,9 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     d = d.where(F.col("Cause_code").isNotNull() & ~F.col("Cause_code").isin(list(exclude)))
 
     multiplicity = F.lit(1).cast("bigint") if collapse else F.count(F.lit(1))
-    p = population.select(*WIDE_JOIN_KEYS,
-                          *[parse_count(c).alias(f"__p{i}") for i, c in enumerate(POP_SLOTS, 1)])
+    p = population.selectExpr(
+        *WIDE_JOIN_KEYS,
+        *[f"{parse_count_sql(quote(c))} AS __p{i}" for i, c in enumerate(POP_SLOTS, 1)])
     p = p.groupBy(*WIDE_JOIN_KEYS).agg(
         multiplicity.alias("__n"), *[F.sum(f"__p{i}").alias(f"__p{i}") for i in range(1, 27)])
 
@@ -157,14 +161,13 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     ids = ["Country", "country_name", "Year", "Sex", "Cause_code"]
     per_band = []
     for label, members in groups.items():
-        dsum = sum_skipping_nulls([F.col(f"__d{index[s]}") * F.col("__n") for s in members])
-        psum = sum_skipping_nulls([F.col(f"__p{index[s]}") for s in members])
-        per_band.append(F.struct(dsum.alias("deaths"), psum.alias("population")).alias(label))
-    long = joined.select(*ids, *per_band).unpivot(
+        dsum = sum_skipping_nulls_sql([f"__d{index[s]} * __n" for s in members])
+        psum = sum_skipping_nulls_sql([f"__p{index[s]}" for s in members])
+        per_band.append(f"named_struct('deaths', {dsum}, 'population', {psum}) AS {quote(label)}")
+    long = joined.selectExpr(*ids, *per_band).unpivot(
         ids, list(groups), "age_group_category", "__t")
-    return long.select(*ids, "age_group_category",
-                       F.col("__t.deaths").alias("deaths"),
-                       F.col("__t.population").alias("population"))
+    return long.selectExpr(*ids, "age_group_category", "__t.deaths AS deaths",
+                           "__t.population AS population")
 
 
 def conform_schema(df: DataFrame, schema: StructType = PUBLISHED_SCHEMA) -> DataFrame:

@@ -80,7 +80,7 @@ def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
 
 def deaths_long(spark: SparkSession, folder: str) -> DataFrame:
     """Every wide death row of the nine death files as 30 long rows, tagged with its revision."""
-    return unpivot_deaths(select_death_files(read_table(spark, folder, DEATHS)))
+    return unpivot_deaths(select_death_files(read_table(spark, folder, DEATHS, rebalance=True)))
 
 
 def population_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +217,7 @@ def age_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def cause_code_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Cause codes present per revision and list, with their formatted code."""
-    return quality.cause_code_catalog(read_table(spark, folder, DEATHS))
+    return quality.cause_code_catalog(read_table(spark, folder, DEATHS, rebalance=True))
 
 
 def bad_count_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def unknown_country_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_death_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Death keys delivered more than once."""
-    return quality.repeated_death_keys(read_table(spark, folder, DEATHS))
+    return quality.repeated_death_keys(read_table(spark, folder, DEATHS, rebalance=True))
 
 
 def population_key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def population_key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """ICD revisions reporting each country-year."""
-    return quality.revision_coverage(read_table(spark, folder, DEATHS))
+    return quality.revision_coverage(read_table(spark, folder, DEATHS, rebalance=True))
 
 
 def slot_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +270,7 @@ def slot_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_death_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Wide death rows without exact repeats, with copy counts, written as Parquet."""
     out = f"{run_folder(spark, 'distinct_death_rows')}/distinct"
-    write_parquet(quality.distinct_death_rows(read_table(spark, folder, DEATHS)), out)
+    write_parquet(quality.distinct_death_rows(read_table(spark, folder, DEATHS, rebalance=True)), out)
     return spark.read.parquet(out)
 
 

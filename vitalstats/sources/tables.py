@@ -17,12 +17,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Rebalance ``df`` round-robin when it has fewer partitions than the cluster runs at once.
+
+    A few large files can give fewer scan tasks than there are cores, and
+    everything pipelined after the scan then runs in those few tasks. A
+    large input already has far more splits than cores and is returned
+    unchanged. Filters and column pruning still reach the scan below the
+    rebalance.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, rebalance: bool = False) -> DataFrame:
+    """Read one table of a data folder, optionally rebalanced with ``spread``."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if rebalance else df
 
 
 def read_mortality(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The wide death rows, wide population rows and the country list of a folder."""
-    return (read_table(spark, folder, DEATHS), read_table(spark, folder, POPULATION),
-            read_table(spark, folder, COUNTRIES))
+    """The wide death rows (rebalanced), wide population rows and the country list."""
+    return (read_table(spark, folder, DEATHS, rebalance=True),
+            read_table(spark, folder, POPULATION), read_table(spark, folder, COUNTRIES))
