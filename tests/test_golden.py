@@ -80,3 +80,23 @@ def test_published_schema(golden):
     assert [(f.name, f.dataType.simpleString(), f.nullable) for f in out.schema.fields] == [
         ("Year", "int", True), ("Sex", "string", True), ("age_group_category", "string", True),
         ("Cause_code", "string", True), ("death_percentage", "float", True)]
+
+
+def test_sql_form_of_the_aggregation(spark, golden):
+    from vitalstats.plans.aggregate import aggregate_mortality_sql
+
+    prepared = prepare_mortality(*golden)
+    by_sql = sorted(map(tuple, aggregate_mortality_sql(spark, prepared).collect()), key=repr)
+    by_frame = sorted(map(tuple, aggregate_mortality(prepared).collect()), key=repr)
+    assert by_sql == by_frame
+    _check(aggregate_mortality_sql(spark, prepared).collect())
+
+
+def test_sql_form_on_given_tables(spark, data_root):
+    from vitalstats.plans.aggregate import aggregate_mortality_sql
+    from vitalstats.sources.tables import read_mortality
+
+    prepared = prepare_mortality(*read_mortality(spark, f"{data_root}/odd"))
+    by_sql = sorted(map(tuple, aggregate_mortality_sql(spark, prepared).collect()), key=repr)
+    by_frame = sorted(map(tuple, aggregate_mortality(prepared).collect()), key=repr)
+    assert by_sql == by_frame and len(by_sql) > 100

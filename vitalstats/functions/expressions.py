@@ -61,6 +61,12 @@ def parse_count_sql(x: str) -> str:
     return f"CASE WHEN {x} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({x} AS DOUBLE) END"
 
 
+def year_sql(x: str) -> str:
+    """SQL for ``year_as_int`` of the SQL expression ``x``."""
+    return (f"CASE WHEN {x} RLIKE r'{YEAR_PATTERN}' "
+            f"THEN try_cast(regexp_extract({x}, r'{YEAR_PATTERN}', 1) AS INT) END")
+
+
 def sum_skipping_nulls_sql(values: Sequence[str]) -> str:
     """SQL for ``sum_skipping_nulls`` of SQL expressions."""
     if not values:
@@ -88,9 +94,7 @@ def year_as_int(c: str | Column) -> Column:
     '2011' and ' 2011' give 2011; '2010.0' and '201x' give null.
     """
     if isinstance(c, str):
-        x = quote(c)
-        return F.expr(f"CASE WHEN {x} RLIKE r'{YEAR_PATTERN}' "
-                      f"THEN try_cast(regexp_extract({x}, r'{YEAR_PATTERN}', 1) AS INT) END")
+        return F.expr(year_sql(quote(c)))
     return F.when(c.rlike(YEAR_PATTERN),
                   F.regexp_extract(c, YEAR_PATTERN, 1).try_cast("int"))
 

@@ -39,7 +39,7 @@ from vitalstats.plans import prepare as prepare_job
 from vitalstats.plans.workspace import run_folder
 from vitalstats.sources import links
 from vitalstats.sources.csv_files import load_death_files
-from vitalstats.sources.sinks import publish_table, require_non_empty, write_parquet
+from vitalstats.sources.sinks import preview, publish_table, require_non_empty, write_parquet
 from vitalstats.streaming.staging import (
     ArchiveStager,
     RatesRefresh,
@@ -104,7 +104,7 @@ def joined_long_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Five joined rows for a person to read before the selection."""
-    return _joined_all(spark, folder).limit(5)
+    return preview(_joined_all(spark, folder), 5)
 
 
 # --- rates from band totals -----------------------------------------------------------

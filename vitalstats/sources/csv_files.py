@@ -61,24 +61,32 @@ def read_required(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def read_revision(spark: SparkSession, path: str, revision: int) -> DataFrame:
+    """One required death file: read, unused columns dropped, tagged with its revision."""
+    return tag_revision(drop_columns(read_required(spark, path)), revision)
+
+
 def read_death_files(spark: SparkSession, folder: str,
                      parts: Sequence[str] = REVISION10_PARTS,
-                     older: Mapping[str, int] = OLDER_REVISIONS) -> DataFrame:
+                     older: Mapping[str, int] = OLDER_REVISIONS,
+                     parts_by_name: bool = False) -> DataFrame:
     """Death rows of the staged files, tagged with ``icd_code``.
 
     Revision-10 parts are optional but at least one must be present; they
     are concatenated by column position under the first part's header,
-    after each drops the unused columns by name. The older revisions are
-    required and matched by column name.
+    after each drops the unused columns by name (``parts_by_name`` matches
+    them by header name instead, so a part with reordered columns is read
+    right). The older revisions are required and matched by column name.
     """
     found, _ = read_parts(spark, [f"{folder}/{p}" for p in parts])
     if not found:
         raise ValueError("No ICD-10 files were processed successfully")
-    revision10 = tag_revision(union_parts([drop_columns(p) for p in found]), 10)
-    frames = [revision10.select(*TAGGED_DEATH_COLUMNS)]
+    trimmed = [drop_columns(p) for p in found]
+    combined = union_by_name(trimmed) if parts_by_name else union_parts(trimmed)
+    frames = [tag_revision(combined, 10).select(*TAGGED_DEATH_COLUMNS)]
     for name, revision in older.items():
-        df = tag_revision(drop_columns(read_required(spark, f"{folder}/{name}")), revision)
-        frames.append(df.select(*TAGGED_DEATH_COLUMNS))
+        frames.append(read_revision(spark, f"{folder}/{name}", revision)
+                      .select(*TAGGED_DEATH_COLUMNS))
     return union_by_name(frames)
 
 

@@ -45,3 +45,13 @@ def require_non_empty(df: DataFrame, message: str = "no rows selected") -> DataF
     if df.isEmpty():
         raise ValueError(message)
     return df
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """At most ``n`` rows for a person to read; sorted first when the choice must repeat."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def show_preview(df: DataFrame, n: int = 5) -> None:
+    """Print ``n`` rows with values shown in full."""
+    df.show(n, truncate=False)
