@@ -38,8 +38,9 @@ _SALT = "__salt"
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Each partition stops after ``max_rows + 1`` rows, so the check costs a
-    bounded scan however large the frame is.
+    Each partition stops after ``max_rows + 1`` rows, so the check costs at
+    most one pass over the frame, and much less when it is large; a side
+    that passes is read in full by the broadcast anyway.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from urllib.parse import urljoin, urlparse
+from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 import pyarrow as pa
@@ -88,7 +88,7 @@ def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
 @F.pandas_udf(StringType())
 def url_file_name(url: pd.Series) -> pd.Series:
     """Last '/'-separated segment of a URL's path, without query or fragment."""
-    return pd.Series([None if u is None else urlparse(u).path.split("/")[-1] for u in url],
+    return pd.Series([None if u is None else urlsplit(u).path.split("/")[-1] for u in url],
                      dtype=object)
 
 
