@@ -38,7 +38,11 @@ def cause_share(rates: DataFrame, by: Sequence[str] = GROUP,
                 bands: Sequence[str] | None = None) -> DataFrame:
     """Each cause's share of the summed rate of its group (proportional mortality).
 
-    Only non-null rates take part; the share is null when the group's sum is 0.
+    Only non-null rates take part; the share is null when the group's sum
+    is 0. The input holds one row per group and cause, so a window
+    partition holds at most one row per distinct cause code, however many
+    death rows stand behind the rates; the window costs one shuffle of the
+    rate rows and no second pass over their inputs.
     """
     rows = rates.where(F.col(rate_col).isNotNull())
     if bands is not None:

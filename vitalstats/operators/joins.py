@@ -46,7 +46,7 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                     salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Equi-join a large frame with a frame expected to be small.
 
@@ -57,10 +57,19 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
     salt: each large-side row takes a salt from its position in its input
     split (stable when a task is retried), and the small side is replicated
     once per salt value, so a hot key is spread over ``salt_buckets`` tasks.
+
+    ``max_broadcast_rows=None`` leaves the choice to Spark's adaptive
+    execution, which measures the small side once it is materialized and
+    broadcasts it only when it is below the broadcast threshold, splitting
+    skewed partitions otherwise. That suits a small side that is itself an
+    aggregate of the large one, where a separate count would compute the
+    large side twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} is not supported here")
     on = list(on)
+    if max_broadcast_rows is None:
+        return big.join(small, on, how)
     if max_broadcast_rows > 0 and has_at_most(small, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
     if salt_buckets <= 1:
