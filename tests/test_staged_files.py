@@ -126,3 +126,17 @@ def test_archives_to_rates_equals_the_table_path(spark, scratch):
         prepare_mortality(*frames(spark, DEATHS, POPULATION))).collect()),
         key=lambda k: tuple((v is not None, v) for v in k))
     assert got == want and len(got) == 18
+
+
+def test_parts_by_name_read_reordered_columns(spark, scratch):
+    header, *rest = _death_csv(DEATHS).decode().splitlines()
+    names = header.split(",")
+    order = [names.index("Year"), names.index("Country")] + [
+        i for i, n in enumerate(names) if n not in ("Year", "Country")]
+    reordered = "\n".join([",".join(names[i] for i in order)] + [
+        ",".join(line.split(",")[i] for i in order) for line in rest]) + "\n"
+    folder = _staged(scratch, extra={"Morticd10_part2": reordered.encode()})
+    by_position = read_death_files(spark, folder)
+    by_name = read_death_files(spark, folder, parts_by_name=True)
+    assert by_name.where("Country = '5020'").count() == 2 * len(DEATHS)
+    assert by_position.where("Country = '5020'").count() == len(DEATHS)
