@@ -100,3 +100,21 @@ def test_sql_form_on_given_tables(spark, data_root):
     by_sql = sorted(map(tuple, aggregate_mortality_sql(spark, prepared).collect()), key=repr)
     by_frame = sorted(map(tuple, aggregate_mortality(prepared).collect()), key=repr)
     assert by_sql == by_frame and len(by_sql) > 100
+
+
+def test_several_countries_stay_apart(spark):
+    from tests.fixtures import death_row, frames, pop_row
+    from vitalstats.plans.prepare import Selection
+
+    deaths = [death_row(Country="5020", Cause="I64", Deaths8=2),
+              death_row(Country="5030", Cause="I64", Deaths8=6)]
+    population = [pop_row(Country="5020", Pop8=100), pop_row(Country="5030", Pop8=300)]
+    tables = frames(spark, deaths, population,
+                    countries=(("5020", "Australia"), ("5030", "Elsewhere")))
+    prepared = prepare_mortality(*tables, selection=Selection(countries=("5020", "5030")))
+    rows = aggregate_mortality(prepared, country_name=None, by_country=True).where(
+        "age_group_category = 'teenager-10-19'").collect()
+    assert sorted((r["Country"], r["death_percentage"]) for r in rows) == [
+        ("5020", pytest.approx(2.0)), ("5030", pytest.approx(2.0))]
+    assert aggregate_mortality(prepared, country_name=None).where(
+        "age_group_category = 'teenager-10-19'").collect()[0]["death_percentage"] == pytest.approx(2.0)

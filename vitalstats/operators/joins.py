@@ -54,9 +54,12 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
     is the one kept). The small side is
     broadcast when its row count is proven to be at most
     ``max_broadcast_rows``. Otherwise both sides shuffle on the keys plus a
-    salt: each large-side row takes a salt from its position in its input
-    split (stable when a task is retried), and the small side is replicated
-    once per salt value, so a hot key is spread over ``salt_buckets`` tasks.
+    salt: each large-side row takes a salt from a hash of its whole content
+    (the same on every retry of a task, whatever order rows arrive in), and
+    the small side is replicated once per salt value, so a hot key is
+    spread over ``salt_buckets`` tasks. Exact copies of one row share a
+    salt; Spark's adaptive skew-join handling splits a partition they make
+    too large.
 
     ``max_broadcast_rows=None`` leaves the choice to Spark's adaptive
     execution, which measures the small side once it is materialized and
@@ -75,7 +78,8 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
     if salt_buckets <= 1:
         return big.join(small, on, how)
     salted_big = big.withColumn(
-        _SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)).cast("int"))
+        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                      F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, on + [_SALT], how).drop(_SALT)

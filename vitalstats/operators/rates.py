@@ -56,6 +56,12 @@ PUBLISHED_SCHEMA = StructType([
     StructField("Cause_code", StringType(), True),
     StructField("death_percentage", FloatType(), True),
 ])
+# The same with the country keys in front, for tables over several countries.
+COUNTRY_PUBLISHED_SCHEMA = StructType([
+    StructField("Country", StringType(), True),
+    StructField("country_name", StringType(), True),
+    *PUBLISHED_SCHEMA.fields,
+])
 
 
 def rate(deaths: str | Column = "deaths", population: str | Column = "population",
