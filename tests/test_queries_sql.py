@@ -8,6 +8,8 @@ from vitalstats.plans import queries as q
 CASES = [
     (q.prepare_mortality, sql.PREPARED_SQL),
     (q.aggregate_mortality, sql.AUSTRALIAN_DEATH_RATES_SQL),
+    (q.aggregate_mortality_sql, sql.AUSTRALIAN_DEATH_RATES_SQL),
+    (q.death_rate_all_ages, sql.AUSTRALIAN_ALL_AGES_RATES_SQL),
     (q.deaths_long, sql.DEATHS_LONG_SQL),
     (q.population_long, sql.POPULATION_LONG_SQL),
     (q.joined_long_all, sql.JOINED_LONG_ALL_SQL),

@@ -173,7 +173,7 @@ TOP_CAUSES_BY_COUNTRY_SQL = _top(DEATH_RATES_BY_COUNTRY_SQL, _COUNTRY_GROUP)
 CAUSE_SHARE_BY_COUNTRY_SQL = _share(DEATH_RATES_BY_COUNTRY_SQL, _COUNTRY_GROUP)
 AGE_TREND_BY_COUNTRY_SQL = _trend(DEATH_RATES_BY_COUNTRY_SQL, _COUNTRY_GROUP)
 
-_ALL_AGES_RATES = f"""
+AUSTRALIAN_ALL_AGES_RATES_SQL = f"""
 WITH t AS (
   SELECT {_year('Year')} AS Year, Sex, {_cause_code('Cause')} AS Cause_code,
          {_num('death_count')} AS d, {_num('population')} AS p
@@ -184,7 +184,7 @@ SELECT Year, Sex, Cause_code,
 FROM t WHERE Cause_code IS NOT NULL AND Cause_code <> 'AAA'
 GROUP BY Year, Sex, Cause_code
 """
-TOP_CAUSES_ALL_AGES_SQL = _top(_ALL_AGES_RATES, "Year, Sex")
+TOP_CAUSES_ALL_AGES_SQL = _top(AUSTRALIAN_ALL_AGES_RATES_SQL, "Year, Sex")
 
 CAUSE_CODE_CATALOG_SQL = f"""
 SELECT CAST({_ICD} AS INTEGER) AS icd_code, List, Cause, {_cause_code('Cause')} AS Cause_code,

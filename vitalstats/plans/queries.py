@@ -40,12 +40,6 @@ from vitalstats.plans.workspace import run_folder
 from vitalstats.sources import links
 from vitalstats.sources.csv_files import load_death_files
 from vitalstats.sources.sinks import preview, publish_table, require_non_empty, write_parquet
-from vitalstats.streaming.staging import (
-    ArchiveStager,
-    RatesRefresh,
-    archive_table_stream,
-    start_staging,
-)
 from vitalstats.sources.tables import (
     ARCHIVES,
     DEATHS,
@@ -54,6 +48,12 @@ from vitalstats.sources.tables import (
     read_mortality,
     read_table,
 )
+from vitalstats.streaming.staging import (
+    ArchiveStager,
+    RatesRefresh,
+    archive_table_stream,
+    start_staging,
+)
 
 # --- preparation and publication -------------------------------------------------------
 
@@ -78,6 +78,16 @@ def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate_job.run_aggregate(spark, f"{run}/australia_data", f"{run}/published")
 
 
+def aggregate_mortality_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The published Australian rates computed by the Spark SQL form of the job."""
+    deaths, population, countries = read_mortality(spark, folder)
+    out = f"{run_folder(spark, 'aggregate_mortality_sql')}/australia_data"
+    prepared = prepare_job.prepare_mortality(deaths, population, countries)
+    prepare_job.run_prepare(prepared, out, files=4,
+                            message="No Australia data found after filtering")
+    return sort_rates(aggregate_job.aggregate_mortality_sql(spark, spark.read.parquet(out)))
+
+
 def deaths_long(spark: SparkSession, folder: str) -> DataFrame:
     """Every wide death row of the nine death files as 30 long rows, tagged with its revision."""
     return unpivot_deaths(select_death_files(read_table(spark, folder, DEATHS, rebalance=True)))
@@ -161,13 +171,17 @@ def death_rate_mapped_bands(spark: SparkSession, folder: str) -> DataFrame:
     return conform_schema(death_rates(totals, RATE_KEYS))
 
 
-def top_causes_all_ages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten leading causes per year and sex for Australia over all ages."""
+def death_rate_all_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Australian rate per year, sex and cause over all ages, recomputed from counts."""
     totals = _australian_totals(spark, folder, {"all ages": SLOT_LABELS}, None)
     keys = ["Year", "Sex", "Cause_code"]
-    rates = death_rates(totals, keys).select(
+    return death_rates(totals, keys).select(
         *keys, F.col("death_percentage").cast("float").alias("death_percentage"))
-    return dashboard.top_causes(rates, by=["Year", "Sex"])
+
+
+def top_causes_all_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading causes per year and sex for Australia over all ages."""
+    return dashboard.top_causes(death_rate_all_ages(spark, folder), by=["Year", "Sex"])
 
 
 def death_rate_collapsed(spark: SparkSession, folder: str) -> DataFrame:
