@@ -39,6 +39,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -140,3 +140,12 @@ def test_parts_by_name_read_reordered_columns(spark, scratch):
     by_name = read_death_files(spark, folder, parts_by_name=True)
     assert by_name.where("Country = '5020'").count() == 2 * len(DEATHS)
     assert by_position.where("Country = '5020'").count() == len(DEATHS)
+
+
+def test_publish_to_a_catalog_table_replaces_it(spark):
+    from vitalstats.sources.sinks import publish_table
+
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "Year int, Sex string")
+    publish_table(first, "published_rates_test", as_table=True)
+    publish_table(first.limit(1), "published_rates_test", as_table=True)
+    assert spark.table("published_rates_test").count() == 1

@@ -82,3 +82,14 @@ def test_rates_refresh_publishes_once_inputs_are_complete(spark, scratch):
     _run(spark, landing, stager, os.path.join(work, "checkpoint"))
     rows = refresh.published(spark).collect()
     assert len(rows) == 18
+
+
+def test_given_archives_stream_ends_like_the_batch_jobs(spark, data_root):
+    from vitalstats.plans import queries as q
+
+    folder = f"{data_root}/sf0.001"
+    staged = sorted(map(tuple, q.archive_stream_staging(spark, folder).collect()))
+    assert staged == sorted(map(tuple, q.stage_members(spark, folder).collect()))
+    published = [tuple(r) for r in q.rates_on_arrival(spark, folder).collect()]
+    assert published == [tuple(r) for r in q.archives_to_rates(spark, folder).collect()]
+    assert published
