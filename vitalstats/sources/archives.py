@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import io
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -48,6 +47,11 @@ def zip_objects(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("path").endswith(".zip"))
 
 
+def _archive_reader(value: pa.Scalar):
+    """A seekable reader over one archive's bytes in the Arrow batch, without a copy."""
+    return pa.BufferReader(value.as_buffer())
+
+
 def _digest(stream) -> tuple[int, str, bool]:
     md5 = hashlib.md5()
     decoder = codecs.getincrementaldecoder("utf-8")()
@@ -80,7 +84,7 @@ def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for i in range(batch.num_rows):
             archive = paths[i].as_py()
             rows = {n: [] for n in names}
-            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as z:
+            with zipfile.ZipFile(_archive_reader(contents[i])) as z:
                 for index, info in enumerate(z.infolist()):
                     with z.open(info) as member:
                         size, md5, valid = _digest(member)
@@ -165,30 +169,46 @@ def filesystem_for(folder: str):
     return fs.LocalFileSystem(), folder
 
 
-def _put(filesystem, folder: str, name: str, source) -> str:
+def _put(targets: list[tuple[object, str]], name: str, source) -> list[str]:
+    """Stream ``source`` into ``folder/name`` of every (file system, folder) target.
+
+    Each copy is written under a hidden temporary name and then moved into
+    place, so a retried task overwrites a finished file with the same bytes
+    and never leaves a partial one under the real name.
+    """
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"unsafe member name {name!r}")
-    target = f"{folder}/{name}"
-    temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(temporary) as out:
+    tag = uuid.uuid4().hex
+    pending = [(fs_, f"{folder}/.{name}.{tag}.tmp", f"{folder}/{name}") for fs_, folder in targets]
+    outs = [fs_.open_output_stream(tmp) for fs_, tmp, _ in pending]
+    try:
         while True:
             chunk = source.read(_CHUNK)
             if not chunk:
                 break
-            out.write(chunk)
-    filesystem.move(temporary, target)
-    return target
+            for out in outs:
+                out.write(chunk)
+    finally:
+        for out in outs:
+            out.close()
+    for fs_, tmp, final in pending:
+        fs_.move(tmp, final)
+    return [final for _, _, final in pending]
 
 
 def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[str]):
     lowered = tuple(s.lower() for s in suffixes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ex_fs, ex_root = filesystem_for(extract_folder)
-        ex_fs.create_dir(ex_root, recursive=True)
+        extracted = filesystem_for(extract_folder)
+        extracted[0].create_dir(extracted[1], recursive=True)
+        staged_target = None
         if stage_folder is not None:
-            st_fs, st_root = filesystem_for(stage_folder)
-            st_fs.create_dir(st_root, recursive=True)
+            staged_target = filesystem_for(stage_folder)
+            staged_target[0].create_dir(staged_target[1], recursive=True)
+        schema = pa.schema([("archive", pa.string()), ("member_index", pa.int32()),
+                            ("name", pa.string()), ("path", pa.string()),
+                            ("staged_path", pa.string())])
         for batch in batches:
             paths = batch.column("path")
             contents = batch.column("content")
@@ -196,25 +216,22 @@ def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[st
             for i in range(batch.num_rows):
                 archive = paths[i].as_py()
                 picks = {m["member_index"]: m["name"] for m in wanted[i].as_py()}
-                out = {"archive": [], "member_index": [], "name": [], "path": [],
-                       "staged_path": []}
-                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as z:
+                out = {field: [] for field in schema.names}
+                with zipfile.ZipFile(_archive_reader(contents[i])) as z:
                     for index, info in enumerate(z.infolist()):
                         if index not in picks:
                             continue
                         name = picks[index]
+                        targets = [extracted]
+                        if staged_target is not None and not name.lower().endswith(lowered):
+                            targets.append(staged_target)
                         with z.open(info) as member:
-                            written = _put(ex_fs, ex_root, name, member)
-                        staged = None
-                        if stage_folder is not None and not name.lower().endswith(lowered):
-                            with ex_fs.open_input_stream(written) as src:
-                                staged = _put(st_fs, st_root, name, src)
-                        for k, v in zip(out, [archive, index, name, written, staged]):
-                            out[k].append(v)
-                yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                    ("archive", pa.string()), ("member_index", pa.int32()),
-                    ("name", pa.string()), ("path", pa.string()),
-                    ("staged_path", pa.string())]))
+                            written = _put(targets, name, member)
+                        row = [archive, index, name, written[0],
+                               written[1] if len(written) > 1 else None]
+                        for field, value in zip(schema.names, row):
+                            out[field].append(value)
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return write
 
