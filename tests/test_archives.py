@@ -96,3 +96,21 @@ def test_given_archives_against_member_by_member_choice(spark, data_root, scratc
     got = {r["name"]: (r["archive"], r["member_index"], r["md5"])
            for r in result.winners.collect()}
     assert got == {n: (a, i, hashlib.md5(b).hexdigest()) for n, (a, i, b) in want.items()}
+
+
+def test_scan_archives_reads_only_zip_objects(spark, scratch):
+    from vitalstats.sources.archives import scan_archives
+
+    landing = os.path.join(scratch, "landing")
+    for path, content in OBJECTS:
+        target = os.path.join(landing, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(content)
+    objects = scan_archives(spark, landing)
+    assert sorted(r["path"].rsplit("/raw/", 1)[1] for r in objects.select("path").collect()) == [
+        "a/second.zip", "b/first.zip", "c/third.zip"]
+    result = unzip_archives(objects, os.path.join(scratch, "work"))
+    got = {r["name"]: "raw/" + r["archive"].rsplit("/raw/", 1)[1]
+           for r in result.winners.collect()}
+    assert got == {n: a for n, (a, _, _) in expected_winners(OBJECTS).items()}

@@ -93,3 +93,25 @@ def test_given_archives_stream_ends_like_the_batch_jobs(spark, data_root):
     published = [tuple(r) for r in q.rates_on_arrival(spark, folder).collect()]
     assert published == [tuple(r) for r in q.archives_to_rates(spark, folder).collect()]
     assert published
+
+
+def test_binary_file_stream_over_a_landing_folder(spark, scratch):
+    from vitalstats.streaming.staging import archive_file_stream
+
+    landing = os.path.join(scratch, "raw")
+    for path, content in OBJECTS:
+        target = os.path.join(landing, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(content)
+    work = os.path.join(scratch, "work")
+    stager = ArchiveStager(work)
+    stream = archive_file_stream(spark, landing, max_files_per_trigger=1)
+    start_staging(stream, stager, os.path.join(work, "checkpoint")).awaitTermination()
+    from tests.archive_fixtures import expected_winners
+
+    got = {r["name"]: "raw/" + r["archive"].rsplit("/raw/", 1)[-1]
+           for r in stager.staged_rows(spark).collect()}
+    want = {name: archive for name, (archive, _, _) in expected_winners(OBJECTS).items()
+            if not name.lower().endswith((".xlsx", ".pdf"))}
+    assert got == want

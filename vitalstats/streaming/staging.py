@@ -65,8 +65,8 @@ WINNER_COLUMNS = ["name", "archive", "member_path", "member_index", "length", "m
 def archive_file_stream(spark: SparkSession, folder: str, pattern: str = "*.zip",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive objects landing under ``folder`` as a ``binaryFile`` stream."""
-    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.format("binaryFile").schema(ARCHIVE_SCHEMA)
+              .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
