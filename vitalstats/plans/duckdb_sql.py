@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB over the input tables, registered as views.
+"""SQL statements for DuckDB over the input tables, registered as views under their names.
 
 Each constant states in plain SQL what one query returns, row for row, so
 tests can compare the Spark jobs with an independent engine. The long
