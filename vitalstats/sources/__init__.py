@@ -1,0 +1 @@
+"""Input tables, staged CSV files, ZIP archives, index pages, and output sinks."""
