@@ -149,3 +149,22 @@ def test_publish_to_a_catalog_table_replaces_it(spark):
     publish_table(first, "published_rates_test", as_table=True)
     publish_table(first.limit(1), "published_rates_test", as_table=True)
     assert spark.table("published_rates_test").count() == 1
+
+
+def test_input_file_check_reports_what_stops_the_job(spark):
+    from tests.fixtures import death_row, frames, pop_row
+    from vitalstats.operators.quality import check_input_files, input_file_counts
+
+    deaths, population, countries = frames(
+        spark, [death_row(source_file="Morticd10_part3"), death_row(source_file="Morticd8"),
+                death_row(source_file="other")], [pop_row()])
+    counts = input_file_counts(deaths, population, countries)
+    rows = {r["file"]: (r["required"], r["present"], r["rows"]) for r in counts.collect()}
+    assert len(rows) == 11
+    assert rows["Morticd10_part3"] == (False, True, 1) and rows["Morticd10_part1"] == (False, False, 0)
+    assert rows["pop"] == (True, True, 1) and rows["country_codes"] == (True, True, 1)
+    assert check_input_files(counts) == ["required input file Morticd9 is absent",
+                                         "required input file MortIcd7 is absent"]
+    only_old = input_file_counts(deaths.where("source_file <> 'Morticd10_part3'"), population,
+                                 countries)
+    assert "no revision-10 part is present" in check_input_files(only_old)
