@@ -90,3 +90,29 @@ def test_unpivot_row_counts(spark, tables):
     d = select_death_files(deaths)
     assert unpivot_deaths(d).count() == 30 * d.count()
     assert unpivot_population(population).count() == 26 * population.count()
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from vitalstats.operators.joins import join_small_side
+
+    # One key holds a third of the rows, as a skewed country-year can.
+    rows = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(6000)]
+    big = spark.createDataFrame(rows, "key string, value int")
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", 2.0) for i in range(50)],
+                                  "key string, weight double")
+    previous = {k: spark.conf.get(k) for k in ["spark.sql.adaptive.coalescePartitions.enabled",
+                                              "spark.sql.autoBroadcastJoinThreshold"]}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_small_side(big, small, ["key"], max_broadcast_rows=0, salt_buckets=8)
+        hot = (joined.where("key = 'hot'").groupBy(F.spark_partition_id().alias("p")).count()
+               .collect())
+        assert joined.count() == 9000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert len(hot) >= 4
+    assert max(r["count"] for r in hot) < 3000 / 2
