@@ -168,3 +168,17 @@ def test_input_file_check_reports_what_stops_the_job(spark):
     only_old = input_file_counts(deaths.where("source_file <> 'Morticd10_part3'"), population,
                                  countries)
     assert "no revision-10 part is present" in check_input_files(only_old)
+
+
+def test_partitioned_prepared_table_keeps_text_keys(spark, scratch):
+    from tests.fixtures import frames
+    from vitalstats.sources.tables import read_prepared
+
+    out = os.path.join(scratch, "by_year")
+    prepared = prepare_mortality(*frames(spark, DEATHS, POPULATION))
+    run_prepare(prepared, out, files=None, partition_by=["Year"])
+    back = read_prepared(spark, out)
+    assert back.columns == prepared.columns
+    assert dict(back.dtypes)["Year"] == "string"
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        map(tuple, prepared.collect()), key=repr)

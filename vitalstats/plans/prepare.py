@@ -56,13 +56,15 @@ def prepare_mortality(deaths: DataFrame, population: DataFrame, countries: DataF
 
 
 def run_prepare(prepared: DataFrame, output: str, files: int | None = 4,
-                message: str = "no rows selected; nothing written") -> DataFrame:
+                message: str = "no rows selected; nothing written",
+                partition_by: Sequence[str] | None = None) -> DataFrame:
     """Check that ``prepared`` has rows, then overwrite ``output`` with it as Parquet.
 
     Spark's commit protocol publishes the files only when the write
     succeeds, and the overwrite replaces the output of any earlier or
-    stopped run.
+    stopped run. ``partition_by`` writes one folder per key value (read it
+    back with ``read_prepared`` to keep the keys as text).
     """
     require_non_empty(prepared, message)
-    write_parquet(prepared, output, files=files)
+    write_parquet(prepared, output, files=files, partition_by=partition_by)
     return prepared

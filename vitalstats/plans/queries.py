@@ -46,6 +46,7 @@ from vitalstats.sources.tables import (
     INDEX_PAGES,
     POPULATION,
     read_mortality,
+    read_prepared,
     read_table,
 )
 from vitalstats.streaming.staging import (
@@ -85,7 +86,7 @@ def aggregate_mortality_sql(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
     prepare_job.run_prepare(prepared, out, files=4,
                             message="No Australia data found after filtering")
-    return sort_rates(aggregate_job.aggregate_mortality_sql(spark, spark.read.parquet(out)))
+    return sort_rates(aggregate_job.aggregate_mortality_sql(spark, read_prepared(spark, out)))
 
 
 def deaths_long(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from vitalstats.functions.layout import PREPARED_COLUMNS
 
 # Tables of a cause-of-death data folder, one Parquet file or folder each.
 DEATHS = "mort_deaths"
@@ -42,3 +45,16 @@ def read_mortality(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     """The wide death rows (rebalanced), wide population rows and the country list."""
     return (read_table(spark, folder, DEATHS, rebalance=True),
             read_table(spark, folder, POPULATION), read_table(spark, folder, COUNTRIES))
+
+
+# Schema of the prepared hand-off table: every column text but the revision.
+PREPARED_SCHEMA = StructType([
+    StructField(c, IntegerType() if c == "icd_code" else StringType(), True)
+    for c in PREPARED_COLUMNS
+])
+
+
+def read_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """Read the prepared table with its schema given, so that partition folders
+    (``Year=2010``) keep their keys as exact text instead of inferred numbers."""
+    return spark.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
