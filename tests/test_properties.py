@@ -81,3 +81,39 @@ def test_parts_must_have_the_same_width(spark):
         raise AssertionError("parts of different width were concatenated")
     swapped = spark.createDataFrame([("3", "4")], "y string, x string")
     assert [tuple(r) for r in union_parts([a, swapped]).collect()] == [("1", "2"), ("3", "4")]
+
+
+def test_member_writes_when_one_archive_holds_most_winners(spark, scratch):
+    table = write_objects(os.path.join(scratch, "objects.parquet"), OBJECTS)
+    objects = spark.read.parquet(table)
+    result = unzip_archives(objects, os.path.join(scratch, "one"))
+    written = write_members(objects.where(F.col("path").endswith(".zip")), result.winners,
+                            os.path.join(scratch, "skewed", "extracted"),
+                            os.path.join(scratch, "skewed", "written"), max_broadcast_rows=1)
+    assert sorted(r["name"] for r in written.collect()) == sorted(expected_winners(OBJECTS))
+
+
+def test_a_failed_member_leaves_no_temporary_file(scratch):
+    import io
+
+    from pyarrow import fs
+
+    from vitalstats.sources.archives import _put
+
+    class Broken(io.RawIOBase):
+        def __init__(self):
+            self.calls = 0
+
+        def read(self, n=-1):
+            self.calls += 1
+            if self.calls > 1:
+                raise OSError("member ends early")
+            return b"partial"
+
+    target = os.path.join(scratch, "out")
+    os.makedirs(target)
+    try:
+        _put([(fs.LocalFileSystem(), target)], "m", Broken())
+    except OSError:
+        pass
+    assert os.listdir(target) == []

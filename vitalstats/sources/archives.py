@@ -182,15 +182,20 @@ def _put(targets: list[tuple[object, str]], name: str, source) -> list[str]:
     pending = [(fs_, f"{folder}/.{name}.{tag}.tmp", f"{folder}/{name}") for fs_, folder in targets]
     outs = [fs_.open_output_stream(tmp) for fs_, tmp, _ in pending]
     try:
-        while True:
-            chunk = source.read(_CHUNK)
-            if not chunk:
-                break
+        try:
+            while True:
+                chunk = source.read(_CHUNK)
+                if not chunk:
+                    break
+                for out in outs:
+                    out.write(chunk)
+        finally:
             for out in outs:
-                out.write(chunk)
-    finally:
-        for out in outs:
-            out.close()
+                out.close()
+    except Exception:
+        for fs_, tmp, _ in pending:
+            fs_.delete_file(tmp)
+        raise
     for fs_, tmp, final in pending:
         fs_.move(tmp, final)
     return [final for _, _, final in pending]
@@ -245,8 +250,10 @@ def write_members(archives: DataFrame, winners: DataFrame, extract_folder: str,
 
     The winners are grouped per archive and broadcast to the archive scan,
     so archive bytes stay where they are read. When the winner list is too
-    long to broadcast it is cut into broadcastable pieces by archive, and
-    each piece is written by its own pass over the archives. The members
+    long to broadcast it is cut into pieces by archive, each written by its
+    own pass over the archives; a piece is broadcast only when its own row
+    count is proven small, and otherwise (one archive holding most winners)
+    joins the archives by a shuffle, moving those archives' bytes. The members
     are written while the manifest (one row per written member) is saved
     as Parquet under ``manifest_folder``; the manifest is returned as read
     back, so later use of it never repeats the writes.
@@ -255,16 +262,19 @@ def write_members(archives: DataFrame, winners: DataFrame, extract_folder: str,
         F.collect_list(F.struct("member_index", "name")).alias("__members"))
     source = archives.select(F.col("path"), F.col("content"))
     if has_at_most(winners, max_broadcast_rows):
-        pieces = [per_archive]
+        pieces = [(per_archive, True)]
     else:
         n = -(-winners.count() // max_broadcast_rows)
         bucket = F.pmod(F.xxhash64("archive"), F.lit(n))
-        pieces = [per_archive.where(bucket == k) for k in range(n)]
+        pieces = [(per_archive.where(bucket == k),
+                   has_at_most(winners.where(bucket == k), max_broadcast_rows))
+                  for k in range(n)]
     spark = archives.sparkSession
     ensure_on_executors(spark)
     paths = []
-    for k, piece in enumerate(pieces):
-        joined = source.join(F.broadcast(piece), source["path"] == piece["archive"], "inner")
+    for k, (piece, small) in enumerate(pieces):
+        side = F.broadcast(piece) if small else piece
+        joined = source.join(side, source["path"] == piece["archive"], "inner")
         out = joined.select("path", "content", "__members").mapInArrow(
             _writer(extract_folder, stage_folder, suffixes), WRITTEN_SCHEMA)
         path = f"{manifest_folder}/piece-{k}"
