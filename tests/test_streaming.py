@@ -78,6 +78,7 @@ def test_rates_refresh_publishes_once_inputs_are_complete(spark, scratch):
     _land(landing, 0, parts[:2])
     _run(spark, landing, stager, os.path.join(work, "checkpoint"))
     assert not os.path.exists(refresh.target)
+    assert refresh.published(spark).count() == 0
     _land(landing, 1, parts[2:])
     _run(spark, landing, stager, os.path.join(work, "checkpoint"))
     rows = refresh.published(spark).collect()

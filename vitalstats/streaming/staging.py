@@ -38,6 +38,7 @@ from pyspark.sql.types import (
 
 from vitalstats.plans import aggregate as aggregate_job
 from vitalstats.plans import prepare as prepare_job
+from vitalstats.operators.rates import PUBLISHED_SCHEMA
 from vitalstats.plans.archives import prepare_from_staged
 from vitalstats.sources.archives import (
     UNSTAGED_SUFFIXES,
@@ -189,7 +190,11 @@ class RatesRefresh:
         aggregate_job.run_aggregate(spark, self.prepared, self.target)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.target)
+        """The published table, or no rows in its schema before the first publication."""
+        try:
+            return spark.read.schema(PUBLISHED_SCHEMA).parquet(self.target)
+        except AnalysisException:
+            return spark.createDataFrame([], PUBLISHED_SCHEMA)
 
 
 def start_staging(stream: DataFrame, stager: ArchiveStager, checkpoint: str,
