@@ -99,8 +99,8 @@ def population_long(spark: SparkSession, folder: str) -> DataFrame:
     return unpivot_population(read_table(spark, folder, POPULATION))
 
 
-def _joined_all(spark: SparkSession, folder: str) -> DataFrame:
-    deaths, population, countries = read_mortality(spark, folder)
+def _joined_all(spark: SparkSession, folder: str, rebalance: bool = True) -> DataFrame:
+    deaths, population, countries = read_mortality(spark, folder, rebalance=rebalance)
     return prepare_job.prepare_mortality(deaths, population, countries, selection=None)
 
 
@@ -114,8 +114,12 @@ def joined_long_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_joined(spark: SparkSession, folder: str) -> DataFrame:
-    """Five joined rows for a person to read before the selection."""
-    return preview(_joined_all(spark, folder), 5)
+    """Five joined rows for a person to read before the selection.
+
+    The death rows are not rebalanced here: the limit lets the scan stop as
+    soon as five joined rows are found, which a shuffle would prevent.
+    """
+    return preview(_joined_all(spark, folder, rebalance=False), 5)
 
 
 # --- rates from band totals -----------------------------------------------------------
@@ -291,7 +295,7 @@ def distinct_death_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Presence and row counts of the eleven input files; fails when the job cannot run."""
-    deaths, population, countries = read_mortality(spark, folder)
+    deaths, population, countries = read_mortality(spark, folder, rebalance=False)
     counts = quality.input_file_counts(deaths, population, countries).cache()
     problems = quality.check_input_files(counts)
     if problems:

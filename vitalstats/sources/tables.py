@@ -41,9 +41,11 @@ def read_table(spark: SparkSession, folder: str, name: str, rebalance: bool = Fa
     return spread(df) if rebalance else df
 
 
-def read_mortality(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The wide death rows (rebalanced), wide population rows and the country list."""
-    return (read_table(spark, folder, DEATHS, rebalance=True),
+def read_mortality(spark: SparkSession, folder: str,
+                   rebalance: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The wide death rows (rebalanced unless told not to), wide population rows and
+    the country list."""
+    return (read_table(spark, folder, DEATHS, rebalance=rebalance),
             read_table(spark, folder, POPULATION), read_table(spark, folder, COUNTRIES))
 
 
