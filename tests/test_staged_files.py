@@ -182,3 +182,23 @@ def test_partitioned_prepared_table_keeps_text_keys(spark, scratch):
     assert dict(back.dtypes)["Year"] == "string"
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, prepared.collect()), key=repr)
+
+
+def test_table_preparation_fails_without_a_required_file(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+
+    from vitalstats.plans import queries
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in ["mort_population", "country_codes"]:
+        pq.write_table(pq.read_table(f"{data_root}/sf0.001/{name}.parquet"),
+                       os.path.join(folder, f"{name}.parquet"))
+    deaths = pq.read_table(f"{data_root}/sf0.001/mort_deaths.parquet").to_pandas()
+    import pyarrow as pa
+
+    pq.write_table(pa.Table.from_pandas(deaths[deaths.source_file != "Morticd8"],
+                                        preserve_index=False),
+                   os.path.join(folder, "mort_deaths.parquet"))
+    with pytest.raises(ValueError, match="Morticd8"):
+        queries.prepare_mortality(spark, folder)

@@ -59,9 +59,22 @@ from vitalstats.streaming.staging import (
 # --- preparation and publication -------------------------------------------------------
 
 
+def _checked_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mortality tables, after checking that the preparation job can run on them.
+
+    Fails when a required file (revisions 9, 8 and 7, population, country
+    list) has no rows, or when no revision-10 part has any.
+    """
+    deaths, population, countries = read_mortality(spark, folder)
+    problems = quality.check_input_files(quality.input_file_counts(deaths, population, countries))
+    if problems:
+        raise ValueError("; ".join(problems))
+    return deaths, population, countries
+
+
 def prepare_mortality(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared long table for country 5020, 2010-2015, written as four Parquet files."""
-    deaths, population, countries = read_mortality(spark, folder)
+    deaths, population, countries = _checked_inputs(spark, folder)
     out = f"{run_folder(spark, 'prepare_mortality')}/australia_data"
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
     prepare_job.run_prepare(prepared, out, files=4,
@@ -71,7 +84,7 @@ def prepare_mortality(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
     """Published Australian death rates: prepare, write, read back, aggregate, publish."""
-    deaths, population, countries = read_mortality(spark, folder)
+    deaths, population, countries = _checked_inputs(spark, folder)
     run = run_folder(spark, "aggregate_mortality")
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
     prepare_job.run_prepare(prepared, f"{run}/australia_data", files=4,
@@ -81,7 +94,7 @@ def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregate_mortality_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The published Australian rates computed by the Spark SQL form of the job."""
-    deaths, population, countries = read_mortality(spark, folder)
+    deaths, population, countries = _checked_inputs(spark, folder)
     out = f"{run_folder(spark, 'aggregate_mortality_sql')}/australia_data"
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
     prepare_job.run_prepare(prepared, out, files=4,
