@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalstats.functions.layout import DEFAULT_COUNTRY, DEFAULT_YEARS
 from vitalstats.operators.joins import join_population
+from vitalstats.operators.quality import check_input_files, input_file_counts
 from vitalstats.operators.reshape import select_death_files
 from vitalstats.sources.sinks import require_non_empty, write_parquet
 
@@ -55,6 +56,18 @@ def prepare_mortality(deaths: DataFrame, population: DataFrame, countries: DataF
                            **join_options)
 
 
+def require_input_files(deaths: DataFrame, population: DataFrame,
+                        countries: DataFrame) -> None:
+    """Fail when the preparation job cannot run on these tables.
+
+    A required file (revisions 9, 8 and 7, population, country list) must
+    have rows, and so must at least one revision-10 part.
+    """
+    problems = check_input_files(input_file_counts(deaths, population, countries))
+    if problems:
+        raise ValueError("; ".join(problems))
+
+
 def run_prepare(prepared: DataFrame, output: str, files: int | None = 4,
                 message: str = "no rows selected; nothing written",
                 partition_by: Sequence[str] | None = None) -> DataFrame:

@@ -66,9 +66,7 @@ def _checked_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     list) has no rows, or when no revision-10 part has any.
     """
     deaths, population, countries = read_mortality(spark, folder)
-    problems = quality.check_input_files(quality.input_file_counts(deaths, population, countries))
-    if problems:
-        raise ValueError("; ".join(problems))
+    prepare_job.require_input_files(deaths, population, countries)
     return deaths, population, countries
 
 

@@ -29,8 +29,12 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     unchanged. Filters and column pruning still reach the scan below the
     rebalance.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = minimum or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
