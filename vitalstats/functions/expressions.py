@@ -56,9 +56,22 @@ def _col(c: str | Column) -> Column:
 # JVM instead of one per function application.
 
 
+# Characters a number cell may hold: digits, point, exponent, signs and the
+# white space of NUMBER_TEXT (space, tab, line feed, vertical tab, form feed,
+# carriage return).
+NUMBER_CHARS = "0123456789.eE+- \t\n\u000B\f\r"
+_NUMBER_CHARS_SQL = "'0123456789.eE+- \\t\\n\\u000B\\u000C\\r'"
+
+
 def parse_count_sql(x: str) -> str:
-    """SQL for ``parse_count`` of the SQL expression ``x``."""
-    return f"CASE WHEN {x} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({x} AS DOUBLE) END"
+    """SQL for ``parse_count`` of the SQL expression ``x``.
+
+    A cell made only of number characters is cast; the cast itself rejects
+    malformed arrangements ('1e', '+-1', '..'), so this accepts exactly the
+    texts of NUMBER_PATTERN while avoiding a regular expression per cell.
+    """
+    return (f"CASE WHEN length(translate({x}, {_NUMBER_CHARS_SQL}, '')) = 0 "
+            f"THEN try_cast({x} AS DOUBLE) END")
 
 
 def year_sql(x: str) -> str:
@@ -80,7 +93,7 @@ def parse_count(c: str | Column) -> Column:
     """Read a text count as a double; text that is not a number gives null."""
     if isinstance(c, str):
         return F.expr(parse_count_sql(quote(c)))
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.length(F.translate(c, NUMBER_CHARS, "")) == 0, c.try_cast("double"))
 
 
 def is_plain_count(c: str | Column) -> Column:
