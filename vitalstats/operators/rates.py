@@ -33,6 +33,7 @@ from vitalstats.functions.expressions import (
     quote,
     sum_skipping_nulls_sql,
     year_as_int,
+    year_sql,
 )
 from vitalstats.functions.layout import (
     AGE_BANDS,
@@ -129,6 +130,7 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
                 default_band: str | None = DEFAULT_BAND,
                 collapse: bool = False,
                 exclude: Sequence[str] = EXCLUDED_CAUSES,
+                year_as_number: bool = False,
                 **join_options) -> DataFrame:
     """Death and population totals per wide death row and age band.
 
@@ -142,6 +144,9 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     With ``collapse`` each side is first summed to its join key (deaths per
     Country, Year, Sex and Cause; population per Country, Year and Sex), so
     repeated and sub-national rows are counted once instead of multiplying.
+    With ``year_as_number`` the result's Year is the integer the text
+    writes (``year_as_int``), converted once per wide row after the join
+    that compares the exact text.
     """
     d = deaths.selectExpr(
         "Country", "Year", "Sex", "Cause",
@@ -170,7 +175,9 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
         dsum = sum_skipping_nulls_sql([f"__d{index[s]} * __n" for s in members])
         psum = sum_skipping_nulls_sql([f"__p{index[s]}" for s in members])
         per_band.append(f"named_struct('deaths', {dsum}, 'population', {psum}) AS {quote(label)}")
-    long = joined.selectExpr(*ids, *per_band).unpivot(
+    id_exprs = [year_sql("Year") + " AS Year" if c == "Year" and year_as_number else c
+                for c in ids]
+    long = joined.selectExpr(*id_exprs, *per_band).unpivot(
         ids, list(groups), "age_group_category", "__t")
     return long.selectExpr(*ids, "age_group_category", "__t.deaths AS deaths",
                            "__t.population AS population")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstats.functions.expressions import year_as_int
 from vitalstats.functions.layout import (
     AGE_BANDS,
     COUNTRY_RATE_KEYS,
@@ -144,14 +143,13 @@ def _australian_totals(spark: SparkSession, folder: str, bands=AGE_BANDS,
     d = selection.apply(select_death_files(deaths))
     p = selection.apply(population)
     named = countries.where(F.col("name") == F.lit(DEFAULT_COUNTRY_NAME))
-    totals = band_totals(d, p, named, bands, default_band, collapse=collapse)
-    return totals.withColumn("Year", year_as_int("Year"))
+    return band_totals(d, p, named, bands, default_band, collapse=collapse, year_as_number=True)
 
 
 def _all_country_totals(spark: SparkSession, folder: str, collapse: bool = False) -> DataFrame:
     deaths, population, countries = read_mortality(spark, folder)
-    totals = band_totals(select_death_files(deaths), population, countries, collapse=collapse)
-    return totals.withColumn("Year", year_as_int("Year"))
+    return band_totals(select_death_files(deaths), population, countries, collapse=collapse,
+                       year_as_number=True)
 
 
 def australian_rates(spark: SparkSession, folder: str) -> DataFrame:
