@@ -97,8 +97,13 @@ def parse_count(c: str | Column) -> Column:
 
 
 def is_plain_count(c: str | Column) -> Column:
-    """True when the text is one or more ASCII digits and nothing else."""
-    return _col(c).rlike(PLAIN_COUNT_PATTERN)
+    """True when the text is one or more ASCII digits and nothing else.
+
+    Checked as "not empty, and nothing left once the digits are removed",
+    which avoids a regular expression per cell.
+    """
+    c = _col(c)
+    return (F.length(c) > 0) & (F.length(F.translate(c, "0123456789", "")) == 0)
 
 
 def year_as_int(c: str | Column) -> Column:
