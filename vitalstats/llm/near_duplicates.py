@@ -11,12 +11,13 @@ every key with a probability of about one in a million.
 Sets with a key in common are confirmed on their full shingles, without ever
 writing out all pairs of a large group:
 
-1. Each key names one of its sets at random as its centre; every other set is
-   compared with the centre only. Confirmed links form components.
+1. Each key names the one of its sets with the most company over all keys as its
+   centre, which in a group of edited copies is the least edited one. Every other
+   set is compared with the centre only. Confirmed links form components.
 2. A set that is not in the component of a key's centre is compared with the
-   key's sets of other components, so no link between components is lost. The
-   distances to the centre, known from step 1, rule out most of these pairs,
-   since Jaccard distance obeys the triangle inequality.
+   key's sets of other components, so no link between components is lost. What
+   each shares with the centre, known from step 1, bounds what two sets can share
+   with each other, and rules out most of these pairs.
 
 Exact copies share one set from the start, whatever their number.
 """
@@ -109,10 +110,11 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     nodes = linkable.groupBy(F.col("content").alias("node")).agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
     keyed = stored(nodes, "near-duplicates").select("node", "first_id", "size", F.explode("keys").alias("key"))
-    centres = (keyed.groupBy("key").agg(F.count("*").alias("sets"),
-                                        F.min(F.struct(F.xxhash64("key", "node"), "node")).alias("least"))
-               .filter("sets > 1").select("key", F.col("least.node").alias("centre")))
-    members = stored(keyed.join(centres, "key"), "near-duplicates")
+    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
+    keyed = stored(keyed.join(shared_keys, "key"), "near-duplicates")
+    company = keyed.groupBy("node").agg(F.sum("sets").alias("company"))
+    centres = keyed.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
+    members = stored(keyed.drop("sets").join(centres, "key"), "near-duplicates")
 
     wanted = members.select(F.col("first_id").alias("id")).distinct()
     sets = source.join(wanted, "id").select("text").mapInArrow(_sets(words), "node binary, shingles array<long>")
@@ -123,23 +125,23 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     stars = stored(_compared(stars, sets), "near-duplicates")
     groups = stored(components(stars.filter(alike)), "near-duplicates")
 
-    distance = stars.select(F.col("a").alias("centre"), F.col("b").alias("node"),
-                            (1 - F.col("shared") / F.col("union")).alias("distance"))
+    inside = stars.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.col("shared").alias("inside"))
     named = groups.select("node", F.col("component").alias("group"))
-    placed = (members.join(distance, ["centre", "node"], "left").join(named, "node", "left")
+    placed = (members.join(inside, ["centre", "node"], "left").join(named, "node", "left")
               .join(named.select(F.col("node").alias("centre"), F.col("group").alias("centre_group")), "centre", "left")
-              .select("key", "node", "size", F.coalesce("distance", F.lit(0.0)).alias("distance"),
+              .select("key", "node", "size", F.coalesce("inside", "size").alias("inside"),
                       F.coalesce("group", "node").alias("group"),
                       F.coalesce("centre_group", "centre").alias("centre_group"), "centre"))
     placed = stored(placed, "near-duplicates")
     outside = placed.filter("group != centre_group").select(
-        "key", *[F.col(c).alias(f"own_{c}") for c in ("node", "size", "distance", "group")])
-    limit = 1 - percent / 100 + 1e-9
+        "key", *[F.col(c).alias(f"own_{c}") for c in ("node", "size", "inside", "group")])
+    # Two sets share at most the smaller part of each inside the centre, and of each outside it.
+    most = F.least("inside", "own_inside") + F.least(F.col("size") - F.col("inside"),
+                                                     F.col("own_size") - F.col("own_inside"))
     pairs = outside.join(placed, "key").filter(
         (F.col("group") != F.col("own_group")) & (F.col("node") != F.col("centre"))
         & ((F.col("group") == F.col("centre_group")) | (F.col("node") > F.col("own_node")))
-        & (F.abs(F.col("distance") - F.col("own_distance")) <= limit)
-        & (100 * F.least("size", "own_size") >= percent * F.greatest("size", "own_size")))
+        & (100 * most >= percent * (F.col("size") + F.col("own_size") - most)))
     pairs = stored(pairs.select(F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b"))
                    .distinct(), "near-duplicates")
     more = _compared(pairs, sets).filter(alike).select("a", "b")
