@@ -68,7 +68,7 @@ def test_staging_skips_spreadsheets_and_pdf(unzipped):
 
 
 def test_member_audit(unzipped):
-    rows = {(r["archive"], r["member_index"]): r for r in member_audit(unzipped).collect()}
+    rows = {(r["archive"], r["member_index"]): r for r in member_audit(unzipped.members).collect()}
     assert len(rows) == 13
     first = rows[("raw/b/first.zip", 0)]
     assert first["skipped"] and first["name"] is None and not first["wins"]
@@ -114,3 +114,15 @@ def test_scan_archives_reads_only_zip_objects(spark, scratch):
     got = {r["name"]: "raw/" + r["archive"].rsplit("/raw/", 1)[1]
            for r in result.winners.collect()}
     assert got == {n: a for n, (a, _, _) in expected_winners(OBJECTS).items()}
+
+
+def test_s3a_addresses_are_accepted_and_unknown_stores_refused():
+    import pytest
+    from pyarrow import fs
+
+    from vitalstats.sources.archives import filesystem_for
+
+    store, path = filesystem_for("s3a://bucket/raw?region=eu-west-1")
+    assert isinstance(store, fs.S3FileSystem) and path == "bucket/raw"
+    with pytest.raises(ValueError, match="cannot be written"):
+        filesystem_for("unknown://bucket/raw")

@@ -89,7 +89,7 @@ def test_member_writes_when_one_archive_holds_most_winners(spark, scratch):
     result = unzip_archives(objects, os.path.join(scratch, "one"))
     written = write_members(objects.where(F.col("path").endswith(".zip")), result.winners,
                             os.path.join(scratch, "skewed", "extracted"),
-                            os.path.join(scratch, "skewed", "written"), max_broadcast_rows=1)
+                            os.path.join(scratch, "skewed", "written"))
     assert sorted(r["name"] for r in written.collect()) == sorted(expected_winners(OBJECTS))
 
 

@@ -66,7 +66,7 @@ def test_missing_parts_are_skipped_and_parts_concatenate_by_position(spark, scra
 
 def test_no_revision10_part_fails(spark, scratch):
     folder = _staged(scratch, parts=())
-    with pytest.raises(ValueError, match="No ICD-10"):
+    with pytest.raises(ValueError, match="has a header row"):
         read_death_files(spark, folder)
 
 

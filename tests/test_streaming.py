@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from vitalstats.plans.archives import staged_members, unzip_archives
 from vitalstats.streaming.staging import (
     ArchiveStager,
@@ -116,3 +117,31 @@ def test_binary_file_stream_over_a_landing_folder(spark, scratch):
     want = {name: archive for name, (archive, _, _) in expected_winners(OBJECTS).items()
             if not name.lower().endswith((".xlsx", ".pdf"))}
     assert got == want
+
+
+def test_streams_read_a_table_stored_as_a_folder_and_resume(spark, data_root, scratch):
+    from vitalstats.plans import queries
+
+    objects = spark.read.parquet(f"{data_root}/sf0.001/mort_archives.parquet")
+    objects.repartition(3).write.parquet(f"{scratch}/in/mort_archives.parquet")
+    want = {tuple(r) for r in queries.stage_members(spark, f"{data_root}/sf0.001").collect()}
+    for _ in range(2):  # the second call finds nothing new
+        got = queries.archive_stream_staging(spark, f"{scratch}/in", f"{scratch}/work")
+        assert {tuple(r) for r in got.collect()} == want
+
+
+def test_a_failed_refresh_is_not_shown_as_current(spark, scratch, monkeypatch):
+    from vitalstats.streaming import staging
+
+    refresh = RatesRefresh(scratch)
+    monkeypatch.setattr(staging, "missing_inputs", lambda *_: [])
+
+    def fail(*_):
+        raise ValueError("parts differ in width")
+
+    monkeypatch.setattr(staging, "prepare_from_staged", fail)
+    refresh(spark, ArchiveStager(scratch))
+    with pytest.raises(RuntimeError, match="differ in width"):
+        refresh.published(spark)
+    refresh._record("")
+    assert refresh.published(spark).count() == 0

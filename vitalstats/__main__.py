@@ -52,8 +52,7 @@ def main(argv: list[str] | None = None) -> int:
 
         tables = read_mortality(spark, args.input)
         require_input_files(*tables)
-        run_prepare(prepare_mortality(*tables), args.output, files=args.files,
-                    message="No Australia data found after filtering")
+        run_prepare(prepare_mortality(*tables), args.output, files=args.files)
     elif args.command == "aggregate":
         from vitalstats.plans.aggregate import run_aggregate
 

@@ -12,6 +12,7 @@ from vitalstats.operators.joins import join_small_side
 from vitalstats.plans import aggregate as aggregate_job
 from vitalstats.plans import prepare as prepare_job
 from vitalstats.sources.archives import (
+    filesystem_for,
     is_staged,
     list_members,
     name_members,
@@ -34,6 +35,12 @@ class UnzipResult:
     staged: str | None
 
 
+def list_archives(objects: DataFrame, work: str) -> DataFrame:
+    """Every member of the stored archives, saved under ``work/members``; nothing is extracted."""
+    write_parquet(name_members(list_members(zip_objects(objects))), f"{work}/members")
+    return objects.sparkSession.read.parquet(f"{work}/members")
+
+
 def unzip_archives(objects: DataFrame, work: str, stage: bool = True) -> UnzipResult:
     """Extract the winning member of every flattened name, and stage the data files.
 
@@ -43,10 +50,9 @@ def unzip_archives(objects: DataFrame, work: str, stage: bool = True) -> UnzipRe
     for listing once; winners go to ``work/extracted`` and, with ``stage``,
     all but spreadsheets and PDF documents to ``work/file_for_process``.
     """
+    filesystem_for(work)  # an unsupported store fails here, before any archive is read
     archives = zip_objects(objects)
-    write_parquet(name_members(list_members(archives)), f"{work}/members")
-    spark = objects.sparkSession
-    members = spark.read.parquet(f"{work}/members")
+    members = list_archives(objects, work)
     winners = winning_members(members)
     extracted = f"{work}/extracted"
     staged = f"{work}/file_for_process" if stage else None
@@ -54,10 +60,11 @@ def unzip_archives(objects: DataFrame, work: str, stage: bool = True) -> UnzipRe
     return UnzipResult(members, winners, written, extracted, staged)
 
 
-def member_audit(result: UnzipResult, **join_options) -> DataFrame:
+def member_audit(members: DataFrame, **join_options) -> DataFrame:
     """Every listed member with its flattened name, whether skipped, and whether it wins."""
-    keys = result.winners.select("archive", "member_index").withColumn("wins", F.lit(True))
-    audit = join_small_side(result.members, keys, ["archive", "member_index"], "left",
+    winners = winning_members(members)
+    keys = winners.select("archive", "member_index").withColumn("wins", F.lit(True))
+    audit = join_small_side(members, keys, ["archive", "member_index"], "left",
                             **join_options)
     return audit.select("archive", "member_index", "member_path", "name", "length", "md5",
                         "skipped", F.coalesce("wins", F.lit(False)).alias("wins"))
@@ -88,6 +95,5 @@ def archives_to_rates(objects: DataFrame, work: str, target: str | None = None)
     result = unzip_archives(objects, work)
     prepared = prepare_from_staged(spark, result.staged)
     prepared_path = f"{work}/australia_data"
-    prepare_job.run_prepare(prepared, prepared_path, files=4,
-                            message="No Australia data found after filtering")
+    prepare_job.run_prepare(prepared, prepared_path, files=4)
     return aggregate_job.run_aggregate(spark, prepared_path, target or f"{work}/published")

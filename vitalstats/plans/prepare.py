@@ -69,7 +69,7 @@ def require_input_files(deaths: DataFrame, population: DataFrame,
 
 
 def run_prepare(prepared: DataFrame, output: str, files: int | None = 4,
-                message: str = "no rows selected; nothing written",
+                message: str = "no joined rows for the selected countries and years; nothing written",
                 partition_by: Sequence[str] | None = None) -> DataFrame:
     """Check that ``prepared`` has rows, then overwrite ``output`` with it as Parquet.
 

@@ -47,6 +47,7 @@ from vitalstats.sources.tables import (
     read_mortality,
     read_prepared,
     read_table,
+    table_path,
 )
 from vitalstats.streaming.staging import (
     ArchiveStager,
@@ -64,9 +65,9 @@ def _checked_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     Fails when a required file (revisions 9, 8 and 7, population, country
     list) has no rows, or when no revision-10 part has any.
     """
-    deaths, population, countries = read_mortality(spark, folder)
-    prepare_job.require_input_files(deaths, population, countries)
-    return deaths, population, countries
+    # Counted as stored; only the job itself needs the rows spread over all cores.
+    prepare_job.require_input_files(*read_mortality(spark, folder, rebalance=False))
+    return read_mortality(spark, folder)
 
 
 def prepare_mortality(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +75,7 @@ def prepare_mortality(spark: SparkSession, folder: str) -> DataFrame:
     deaths, population, countries = _checked_inputs(spark, folder)
     out = f"{run_folder(spark, 'prepare_mortality')}/australia_data"
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
-    prepare_job.run_prepare(prepared, out, files=4,
-                            message="No Australia data found after filtering")
+    prepare_job.run_prepare(prepared, out, files=4)
     return spark.read.parquet(out)
 
 
@@ -84,8 +84,7 @@ def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
     deaths, population, countries = _checked_inputs(spark, folder)
     run = run_folder(spark, "aggregate_mortality")
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
-    prepare_job.run_prepare(prepared, f"{run}/australia_data", files=4,
-                            message="No Australia data found after filtering")
+    prepare_job.run_prepare(prepared, f"{run}/australia_data", files=4)
     return aggregate_job.run_aggregate(spark, f"{run}/australia_data", f"{run}/published")
 
 
@@ -94,8 +93,7 @@ def aggregate_mortality_sql(spark: SparkSession, folder: str) -> DataFrame:
     deaths, population, countries = _checked_inputs(spark, folder)
     out = f"{run_folder(spark, 'aggregate_mortality_sql')}/australia_data"
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
-    prepare_job.run_prepare(prepared, out, files=4,
-                            message="No Australia data found after filtering")
+    prepare_job.run_prepare(prepared, out, files=4)
     return sort_rates(aggregate_job.aggregate_mortality_sql(spark, read_prepared(spark, out)))
 
 
@@ -117,7 +115,7 @@ def _joined_all(spark: SparkSession, folder: str, rebalance: bool = True) -> Dat
 def joined_long_all(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared long table over every country and year, written as Parquet."""
     joined = _joined_all(spark, folder)
-    require_non_empty(joined, "no joined rows; nothing written")
+    require_non_empty(_joined_all(spark, folder, rebalance=False), "no joined rows; nothing written")
     out = f"{run_folder(spark, 'joined_long_all')}/joined"
     write_parquet(joined, out)
     return spark.read.parquet(out)
@@ -332,14 +330,14 @@ def archive_download_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return links.download_gaps(manifest, read_table(spark, folder, ARCHIVES))
 
 
-def _unzip(spark: SparkSession, folder: str, job: str) -> archive_job.UnzipResult:
+def _unzip(spark: SparkSession, folder: str, job: str, stage: bool = True) -> archive_job.UnzipResult:
     objects = read_table(spark, folder, ARCHIVES)
-    return archive_job.unzip_archives(objects, run_folder(spark, job))
+    return archive_job.unzip_archives(objects, run_folder(spark, job), stage)
 
 
 def unzip_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Winning member of every flattened name, extracted to the run's extracted folder."""
-    return _unzip(spark, folder, "unzip_archives").winners
+    return _unzip(spark, folder, "unzip_archives", stage=False).winners
 
 
 def stage_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +347,8 @@ def stage_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of every member of every stored archive."""
-    return archive_job.member_audit(_unzip(spark, folder, "archive_members"))
+    objects = read_table(spark, folder, ARCHIVES)
+    return archive_job.member_audit(archive_job.list_archives(objects, run_folder(spark, "archive_members")))
 
 
 def archives_to_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,20 +372,32 @@ def load_staged_deaths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of archive objects as a stream, stored as a folder of files or as one file."""
+    path = table_path(folder, ARCHIVES)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(where).isDirectory():
+        return archive_table_stream(spark, path)
     return archive_table_stream(spark, folder, pattern=f"{ARCHIVES}.parquet")
 
 
-def archive_stream_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage archive members as a stream of arriving archive objects; final staged rows."""
-    work = run_folder(spark, "archive_stream_staging")
+def archive_stream_staging(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stage archive members as a stream of arriving archive objects; final staged rows.
+
+    Called again with the same ``work`` folder, it goes on from its recorded progress.
+    """
+    work = work or run_folder(spark, "archive_stream_staging")
     stager = ArchiveStager(work)
     start_staging(_archive_stream(spark, folder), stager, f"{work}/checkpoint").awaitTermination()
     return stager.staged_rows(spark)
 
 
-def rates_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Republish the Australian rates as archive objects arrive; final published rows."""
-    work = run_folder(spark, "rates_on_arrival")
+def rates_on_arrival(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Republish the Australian rates as archive objects arrive; final published rows.
+
+    Called again with the same ``work`` folder, it goes on from its recorded progress.
+    """
+    work = work or run_folder(spark, "rates_on_arrival")
     refresh = RatesRefresh(work)
     stager = ArchiveStager(work, on_batch=refresh)
     start_staging(_archive_stream(spark, folder), stager, f"{work}/checkpoint").awaitTermination()

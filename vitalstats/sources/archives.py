@@ -15,6 +15,7 @@ import codecs
 import hashlib
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstats.executors import ensure_on_executors
-from vitalstats.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 
 MEMBER_SCHEMA = ("archive string, member_index int, member_path string, is_dir boolean, "
                  "length bigint, md5 string, is_utf8 boolean")
@@ -31,6 +31,8 @@ WRITTEN_SCHEMA = "archive string, member_index int, name string, path string, st
 # Member names of these types are documents, not data, and are not staged.
 UNSTAGED_SUFFIXES = (".xlsx", ".pdf")
 _CHUNK = 1 << 20
+# Folders the list of members to write is split into, by a hash of the archive path.
+PICK_FOLDERS = 32
 
 
 def scan_archives(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
@@ -164,8 +166,13 @@ def filesystem_for(folder: str):
 
     if folder.startswith("file:") and not folder.startswith("file://"):
         folder = "file://" + folder[len("file:"):]
+    if folder.startswith(("s3a://", "s3n://")):
+        folder = "s3://" + folder.split("://", 1)[1]
     if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
+        try:
+            return fs.FileSystem.from_uri(folder)
+        except pa.ArrowInvalid as error:
+            raise ValueError(f"members cannot be written to {folder}: {error}") from error
     return fs.LocalFileSystem(), folder
 
 
@@ -201,7 +208,23 @@ def _put(targets: list[tuple[object, str]], name: str, source) -> list[str]:
     return [final for _, _, final in pending]
 
 
-def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[str]):
+def _picked(folder: str, archive: str) -> dict[int, str]:
+    """Index and name of the members to write from ``archive``."""
+    from pyarrow import fs
+    from pyarrow import parquet
+
+    filesystem, base = filesystem_for(folder)
+    part = f"{base}/part={zlib.crc32(archive.encode()) % PICK_FOLDERS}"
+    if filesystem.get_file_info(part).type != fs.FileType.Directory:
+        return {}
+    found = parquet.read_table(part, filesystem=filesystem, partitioning=None,
+                               columns=["member_index", "name"],
+                               filters=[("archive", "=", archive)])
+    return dict(zip(found["member_index"].to_pylist(), found["name"].to_pylist()))
+
+
+def _writer(picks_folder: str, extract_folder: str, stage_folder: str | None,
+            suffixes: Sequence[str]):
     lowered = tuple(s.lower() for s in suffixes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +240,11 @@ def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[st
         for batch in batches:
             paths = batch.column("path")
             contents = batch.column("content")
-            wanted = batch.column("__members")
             for i in range(batch.num_rows):
                 archive = paths[i].as_py()
-                picks = {m["member_index"]: m["name"] for m in wanted[i].as_py()}
+                picks = _picked(picks_folder, archive)
+                if not picks:
+                    continue
                 out = {field: [] for field in schema.names}
                 with zipfile.ZipFile(_archive_reader(contents[i])) as z:
                     for index, info in enumerate(z.infolist()):
@@ -243,41 +267,25 @@ def _writer(extract_folder: str, stage_folder: str | None, suffixes: Sequence[st
 
 def write_members(archives: DataFrame, winners: DataFrame, extract_folder: str,
                   manifest_folder: str, stage_folder: str | None = None,
-                  suffixes: Sequence[str] = UNSTAGED_SUFFIXES,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  suffixes: Sequence[str] = UNSTAGED_SUFFIXES) -> DataFrame:
     """Write each winning member to ``extract_folder/<name>`` and, unless its name
     ends with one of ``suffixes``, copy it to ``stage_folder/<name>``.
 
-    The winners are grouped per archive and broadcast to the archive scan,
-    so archive bytes stay where they are read. When the winner list is too
-    long to broadcast it is cut into pieces by archive, each written by its
-    own pass over the archives; a piece is broadcast only when its own row
-    count is proven small, and otherwise (one archive holding most winners)
-    joins the archives by a shuffle, moving those archives' bytes. The members
-    are written while the manifest (one row per written member) is saved
-    as Parquet under ``manifest_folder``; the manifest is returned as read
-    back, so later use of it never repeats the writes.
+    The winners are saved under ``manifest_folder``, split by a hash of the
+    archive path, and each task looks up those of its own archives. So the
+    archives are read once and stay where they are read, however many winners
+    there are and whichever archive holds them. The members are written while
+    the manifest (one row per written member) is saved as Parquet; the manifest
+    is returned as read back, so later use of it never repeats the writes.
     """
-    per_archive = winners.groupBy("archive").agg(
-        F.collect_list(F.struct("member_index", "name")).alias("__members"))
-    source = archives.select(F.col("path"), F.col("content"))
-    if has_at_most(winners, max_broadcast_rows):
-        pieces = [(per_archive, True)]
-    else:
-        n = -(-winners.count() // max_broadcast_rows)
-        bucket = F.pmod(F.xxhash64("archive"), F.lit(n))
-        pieces = [(per_archive.where(bucket == k),
-                   has_at_most(winners.where(bucket == k), max_broadcast_rows))
-                  for k in range(n)]
     spark = archives.sparkSession
     ensure_on_executors(spark)
-    paths = []
-    for k, (piece, small) in enumerate(pieces):
-        side = F.broadcast(piece) if small else piece
-        joined = source.join(side, source["path"] == piece["archive"], "inner")
-        out = joined.select("path", "content", "__members").mapInArrow(
-            _writer(extract_folder, stage_folder, suffixes), WRITTEN_SCHEMA)
-        path = f"{manifest_folder}/piece-{k}"
-        out.write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return spark.read.schema(WRITTEN_SCHEMA).parquet(*paths)
+    picks = f"{manifest_folder}/picks"
+    (winners.select("archive", "member_index", "name",
+                    (F.crc32(F.col("archive").cast("binary")) % PICK_FOLDERS).alias("part"))
+     .repartition("part").sortWithinPartitions("part", "archive")
+     .write.mode("overwrite").partitionBy("part").parquet(picks))
+    written = archives.select("path", "content").mapInArrow(
+        _writer(picks, extract_folder, stage_folder, suffixes), WRITTEN_SCHEMA)
+    written.write.mode("overwrite").parquet(f"{manifest_folder}/members")
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(f"{manifest_folder}/members")

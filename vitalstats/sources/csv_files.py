@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstats.functions.layout import (
+    COUNTRY_FILE,
     DEATH_FILE_COLUMNS,
     DEATH_SLOTS,
     INFANT_SLOTS,
     OLDER_REVISIONS,
+    POPULATION_FILE,
     REVISION10_PARTS,
 )
 from vitalstats.operators.reshape import drop_columns, tag_revision, union_by_name, union_parts
 
+_log = logging.getLogger(__name__)
+
 # Columns a tagged death table keeps for reshaping.
 TAGGED_DEATH_COLUMNS = ["Country", "Year", "List", "Cause", "Sex", "icd_code",
                         *DEATH_SLOTS, *INFANT_SLOTS]
@@ -61,6 +66,15 @@ def read_required(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def missing_inputs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of required files not staged in ``folder`` yet; the first part stands for all parts."""
+    missing = [n for n in (*OLDER_REVISIONS, POPULATION_FILE, COUNTRY_FILE)
+               if try_read_csv(spark, f"{folder}/{n}") is None]
+    if all(try_read_csv(spark, f"{folder}/{p}") is None for p in REVISION10_PARTS):
+        missing.append(REVISION10_PARTS[0])
+    return missing
+
+
 def read_revision(spark: SparkSession, path: str, revision: int) -> DataFrame:
     """One required death file: read, unused columns dropped, tagged with its revision."""
     return tag_revision(drop_columns(read_required(spark, path)), revision)
@@ -78,9 +92,11 @@ def read_death_files(spark: SparkSession, folder: str,
     them by header name instead, so a part with reordered columns is read
     right). The older revisions are required and matched by column name.
     """
-    found, _ = read_parts(spark, [f"{folder}/{p}" for p in parts])
+    found, absent = read_parts(spark, [f"{folder}/{p}" for p in parts])
     if not found:
-        raise ValueError("No ICD-10 files were processed successfully")
+        raise ValueError(f"none of {', '.join(parts)} has a header row in {folder}")
+    if absent:
+        _log.warning("rates will lack these absent or empty parts: %s", ", ".join(absent))
     trimmed = [drop_columns(p) for p in found]
     combined = union_by_name(trimmed) if parts_by_name else union_parts(trimmed)
     frames = [tag_revision(combined, 10).select(*TAGGED_DEATH_COLUMNS)]

@@ -10,7 +10,10 @@ else (filters, counts, comparison with stored objects) is plain Spark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
 
@@ -28,19 +31,43 @@ LINK_SCHEMA = "page_id bigint, url string, link_index int, href string"
 class _AnchorParser(HTMLParser):
     """Collects the href of every ``a`` element in document order."""
 
+    # The content of these elements is text, whatever it looks like.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str] = []
 
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag, attrs):
-        if tag != "a":
+        if tag != "a" or "href" not in dict(attrs):
             return
-        for name, value in attrs:
-            if name == "href":
-                self.hrefs.append("" if value is None else value)
+        # Read again from the tag itself: the parser decodes references by the rules for text.
+        source = self.get_starttag_text()
+        for m in _ATTRIBUTE.finditer(source, 2):
+            if m[1].lower() == "href":
+                value = next((v for v in m.groups()[1:] if v is not None), "")
+                self.hrefs.append(_REFERENCE.sub(_decoded, value))
                 return
 
 
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;?)(=?)")
+
+
+def _decoded(m: re.Match) -> str:
+    """A character reference in an attribute value. A name without its semicolon counts
+    only if it is a known name as a whole and no '=' follows, as in ``?a=1&copy=2``."""
+    name, equals = m.groups()
+    if not name.startswith("#") and not name.endswith(";") and (equals or name not in html5):
+        return m[0]
+    return unescape(f"&{name}") + equals
+
+
 def anchor_hrefs(html: str) -> list[str]:
     """Hrefs of the anchors of one page; an anchor without href gives nothing."""
     parser = _AnchorParser()
@@ -78,11 +105,23 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return page_links(pages).select("page_id", "link_index", "href")
 
 
+def absolute_url(base: str | None, href: str | None) -> str | None:
+    """``href`` resolved against ``base``, with a bare '?' or '#' at its end kept; None if it is no address."""
+    if base is None or href is None:
+        return None
+    try:
+        url = urljoin(base, href)
+        urlsplit(url)
+    except ValueError:
+        return None
+    end = re.search(r"[?#]*$", href.strip())[0]
+    return url if url.endswith(end) else url.rstrip("?#") + end
+
+
 @F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
     """``href`` resolved against ``base``; query and fragment kept, nothing re-encoded."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h)
-                      for b, h in zip(base, href)], dtype=object)
+    return pd.Series([absolute_url(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 @F.pandas_udf(StringType())

@@ -50,6 +50,7 @@ from vitalstats.sources.archives import (
     zip_objects,
     filesystem_for,
 )
+from vitalstats.sources.csv_files import missing_inputs
 from vitalstats.sources.sinks import write_parquet
 
 # Shape of an archive object: a binaryFile row.
@@ -171,7 +172,9 @@ class RatesRefresh:
     """After each staged batch, republish the Australian rates from the staged files.
 
     A refresh replaces the whole published table. Until the required files
-    have been staged, or while the selection is empty, nothing is published.
+    have been staged nothing is published. If a refresh fails for any other
+    reason, staging goes on, since a later archive may correct the input; until
+    one does, ``published`` raises instead of showing the older table as current.
     """
 
     def __init__(self, work: str, target: str | None = None,
@@ -180,17 +183,41 @@ class RatesRefresh:
         self.prepared = f"{self.work}/australia_data"
         self.target = target or f"{self.work}/published"
         self.selection = selection
+        self.state = f"{self.work}/refresh_error.txt"
+
+    def _record(self, error: str) -> None:
+        filesystem, path = filesystem_for(self.state)
+        with filesystem.open_output_stream(path) as out:
+            out.write(error.encode())
+
+    def _error(self) -> str:
+        from pyarrow import fs
+
+        filesystem, path = filesystem_for(self.state)
+        if filesystem.get_file_info(path).type != fs.FileType.File:
+            return ""
+        with filesystem.open_input_stream(path) as stored:
+            return stored.read().decode()
 
     def __call__(self, spark: SparkSession, stager: ArchiveStager) -> None:
+        if missing_inputs(spark, stager.staged):
+            return
         try:
             prepared = prepare_from_staged(spark, stager.staged, self.selection)
             prepare_job.run_prepare(prepared, self.prepared, files=4)
-        except (AnalysisException, ValueError):
+            aggregate_job.run_aggregate(spark, self.prepared, self.target)
+        except (AnalysisException, ValueError) as error:
+            self._record(str(error))
             return
-        aggregate_job.run_aggregate(spark, self.prepared, self.target)
+        self._record("")
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """The published table, or no rows in its schema before the first publication."""
+        """The published table, or no rows in its schema before the first publication.
+
+        Raises if the latest refresh failed.
+        """
+        if error := self._error():
+            raise RuntimeError(f"the latest refresh failed, so the published rates are out of date: {error}")
         try:
             return spark.read.schema(PUBLISHED_SCHEMA).parquet(self.target)
         except AnalysisException:
