@@ -21,7 +21,8 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Usual notices; an edited or cut one still counts from MIN_SCORE of its runs.
+# Usual notices; a long one that was edited or cut still counts from MIN_SCORE of its runs,
+# while one of a few words must be whole, as its last word may be all that tells two versions apart.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction"),
@@ -34,7 +35,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 ]
-MIN_SCORE = 0.8
+MIN_SCORE = 0.87
 # Words that may be put in or left out at one place of a notice.
 MAX_SHIFT = 3
 
