@@ -14,10 +14,11 @@ writing out all pairs of a large group:
 1. Each key names the one of its sets with the most company over all keys as its
    centre, which in a group of edited copies is the least edited one. Every other
    set is compared with the centre only. Confirmed links form components.
-2. A set that is not in the component of a key's centre is compared with the
-   key's sets of other components, so no link between components is lost. What
-   each shares with the centre, known from step 1, bounds what two sets can share
-   with each other, and rules out most of these pairs.
+2. A set that is not in the component of its centre may still be linked with another
+   set of that centre. What both share inside the centre is known from step 1 to be no
+   more than the smaller of their own shares; what they share outside it is counted by a
+   join on those shingles, which copies of one text seldom have in common. Only
+   pairs that can reach the limit by both are compared, and no link is lost.
 
 Exact copies share one set from the start, whatever their number.
 """
@@ -91,6 +92,36 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("union")))
 
 
+def _possible_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with one centre, but of different groups, that may be alike.
+
+    ``placed`` has centre, node, size, inside (shingles shared with the centre), group
+    and apart (not in the centre's group).
+    """
+    columns = ("node", "size", "inside", "group")
+    new = (F.col("group") != F.col("own_group")) & (~F.col("apart") | (F.col("node") > F.col("own_node")))
+    within = F.least("inside", "own_inside")
+
+    def reach(shared):
+        return 100 * shared >= percent * (F.col("size") + F.col("own_size") - shared)
+
+    def apart(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.filter("apart").select(*keys, *[F.col(c).alias(f"own_{c}") for c in columns])
+
+    pair = [F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b")]
+    inner = apart(placed, "centre").join(placed, "centre").filter(new & reach(within)).select(*pair)
+    own = sets.select("node", "shingles")
+    of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("known"))
+    outer = (placed.join(own, "node").join(of_centre, "centre")
+             .select("centre", "apart", *columns, F.explode(F.array_except("shingles", "known")).alias("shingle")))
+    outer = stored(outer, "near-duplicates")
+    outer = (apart(outer, "centre", "shingle").join(outer, ["centre", "shingle"]).filter(new)
+             .groupBy("centre", "node", "own_node", "size", "own_size", "inside", "own_inside")
+             .agg(F.count("*").alias("outside"))
+             .filter(reach(within + F.col("outside"))).select(*pair))
+    return stored(inner.union(outer).distinct(), "near-duplicates")
+
+
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id of its group) and kept.
@@ -127,24 +158,15 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
 
     inside = stars.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.col("shared").alias("inside"))
     named = groups.select("node", F.col("component").alias("group"))
-    placed = (members.join(inside, ["centre", "node"], "left").join(named, "node", "left")
+    placed = (members.filter("node != centre").select("centre", "node", "size").distinct()
+              .join(inside, ["centre", "node"]).join(named, "node", "left")
               .join(named.select(F.col("node").alias("centre"), F.col("group").alias("centre_group")), "centre", "left")
-              .select("key", "node", "size", F.coalesce("inside", "size").alias("inside"),
-                      F.coalesce("group", "node").alias("group"),
-                      F.coalesce("centre_group", "centre").alias("centre_group"), "centre"))
+              .withColumn("group", F.coalesce("group", "node"))
+              .withColumn("apart", F.col("group") != F.coalesce("centre_group", "centre")).drop("centre_group"))
     placed = stored(placed, "near-duplicates")
-    outside = placed.filter("group != centre_group").select(
-        "key", *[F.col(c).alias(f"own_{c}") for c in ("node", "size", "inside", "group")])
-    # Two sets share at most the smaller part of each inside the centre, and of each outside it.
-    most = F.least("inside", "own_inside") + F.least(F.col("size") - F.col("inside"),
-                                                     F.col("own_size") - F.col("own_inside"))
-    pairs = outside.join(placed, "key").filter(
-        (F.col("group") != F.col("own_group")) & (F.col("node") != F.col("centre"))
-        & ((F.col("group") == F.col("centre_group")) | (F.col("node") > F.col("own_node")))
-        & (100 * most >= percent * (F.col("size") + F.col("own_size") - most)))
-    pairs = stored(pairs.select(F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b"))
-                   .distinct(), "near-duplicates")
-    more = _compared(pairs, sets).filter(alike).select("a", "b")
+    crowded = placed.groupBy("centre").agg(F.count("*").alias("sets"), F.max("apart").alias("any")).filter("sets > 1 and any")
+    placed = stored(placed.join(crowded.select("centre"), "centre"), "near-duplicates")
+    more = _compared(_possible_pairs(placed, sets, percent), sets).filter(alike).select("a", "b")
     joined = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     grouped = found.join(joined.withColumnRenamed("node", "content"), "content", "left").withColumn(
