@@ -50,10 +50,9 @@ def test_member_writes_in_pieces_match(spark, scratch):
     table = write_objects(os.path.join(scratch, "objects.parquet"), OBJECTS)
     objects = spark.read.parquet(table)
     result = unzip_archives(objects, os.path.join(scratch, "one"))
-    written = write_members(objects.where(F.col("path").endswith(".zip")), result.winners,
+    written = write_members(objects.where(F.col("path").endswith(".zip")).repartition(5), result.winners,
                             os.path.join(scratch, "pieces", "extracted"),
-                            os.path.join(scratch, "pieces", "written"),
-                            max_broadcast_rows=2)
+                            os.path.join(scratch, "pieces", "written"))
     assert written.count() == len(expected_winners(OBJECTS))
     for name, (_, _, data) in expected_winners(OBJECTS).items():
         with open(os.path.join(scratch, "pieces", "extracted", name), "rb") as f:
