@@ -15,10 +15,9 @@ writing out all pairs of a large group:
    centre, which in a group of edited copies is the least edited one. Every other
    set is compared with the centre only. Confirmed links form components.
 2. A set that is not in the component of its centre may still be linked with another
-   set of that centre. What both share inside the centre is known from step 1 to be no
-   more than the smaller of their own shares; what they share outside it is counted by a
-   join on those shingles, which copies of one text seldom have in common. Only
-   pairs that can reach the limit by both are compared, and no link is lost.
+   set of that centre. Two such sets are alike only if they differ from the centre in
+   largely the same shingles. A join on those shingles, rarest first, finds the pairs
+   that can share enough of them; only these are compared, and no link is lost.
 
 Exact copies share one set from the start, whatever their number.
 """
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstats.executors import ensure_on_executors
@@ -96,30 +95,37 @@ def _possible_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Pairs (a, b) of sets with one centre, but of different groups, that may be alike.
 
     ``placed`` has centre, node, size, inside (shingles shared with the centre), group
-    and apart (not in the centre's group).
+    and apart (not in the centre's group). Shingles in which a set differs from its centre
+    are its edits. Two sets of n and m edits that share k of them differ in n + m - 2k
+    shingles, so their sizes and edits tell how many they must share.
     """
-    columns = ("node", "size", "inside", "group")
-    new = (F.col("group") != F.col("own_group")) & (~F.col("apart") | (F.col("node") > F.col("own_node")))
-    within = F.least("inside", "own_inside")
-
-    def reach(shared):
-        return 100 * shared >= percent * (F.col("size") + F.col("own_size") - shared)
-
-    def apart(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.filter("apart").select(*keys, *[F.col(c).alias(f"own_{c}") for c in columns])
-
-    pair = [F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b")]
-    inner = apart(placed, "centre").join(placed, "centre").filter(new & reach(within)).select(*pair)
+    near, far = 100 + percent, 100 - percent
     own = sets.select("node", "shingles")
     of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("known"))
-    outer = (placed.join(own, "node").join(of_centre, "centre")
-             .select("centre", "apart", *columns, F.explode(F.array_except("shingles", "known")).alias("shingle")))
-    outer = stored(outer, "near-duplicates")
-    outer = (apart(outer, "centre", "shingle").join(outer, ["centre", "shingle"]).filter(new)
-             .groupBy("centre", "node", "own_node", "size", "own_size", "inside", "own_inside")
-             .agg(F.count("*").alias("outside"))
-             .filter(reach(within + F.col("outside"))).select(*pair))
-    return stored(inner.union(outer).distinct(), "near-duplicates")
+    edits = stored(placed.join(own, "node").join(of_centre, "centre").select(
+        "centre", "node", "apart", "group", "size", F.size("known").alias("centre_size"),
+        (F.col("size") + F.size("known") - 2 * F.col("inside")).alias("edits"),
+        F.explode(F.concat(F.array_except("shingles", "known"), F.array_except("known", "shingles"))).alias("edit")),
+        "near-duplicates")
+    uses = edits.groupBy("centre", "edit").agg(F.count("*").alias("uses")).filter("uses > 1")
+    # Taken from the rarest edit on, the first one that two sets share leaves both
+    # enough others to share. ``left`` counts the set's shared edits from each one on.
+    onward = Window.partitionBy("centre", "node").orderBy(F.desc("uses"), F.desc("edit"))
+    ranked = edits.join(uses, ["centre", "edit"]).withColumn("left", F.row_number().over(onward))
+    # Least numbers that follow from one of both sets not being alike to the centre.
+    for_apart = 2 * near * F.col("left") >= near * F.col("edits") - far * (F.col("size") + F.col("centre_size"))
+    for_other = near * F.col("left") > percent * F.col("edits")
+    ranked = stored(ranked.filter((F.col("apart") & for_apart) | for_other).select(
+        "centre", "edit", "node", "apart", "group", "size", "edits", "left"), "near-duplicates")
+
+    apart = ranked.filter("apart").select("centre", "edit", *[
+        F.col(c).alias(f"own_{c}") for c in ("node", "group", "size", "edits", "left")])
+    new = (F.col("group") != F.col("own_group")) & (~F.col("apart") | (F.col("node") > F.col("own_node")))
+    enough = 2 * near * F.least("left", "own_left") >= (
+        near * (F.col("edits") + F.col("own_edits")) - far * (F.col("size") + F.col("own_size")))
+    pairs = apart.join(ranked.filter(for_other), ["centre", "edit"]).filter(new & enough)
+    return stored(pairs.select(F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b"))
+                  .distinct(), "near-duplicates")
 
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5,
