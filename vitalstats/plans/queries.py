@@ -18,9 +18,10 @@ from vitalstats.functions.layout import (
     DEFAULT_BAND,
     DEFAULT_COUNTRY_NAME,
     RATE_KEYS,
+    REVISION10_PARTS,
     SLOT_LABELS,
 )
-from vitalstats.operators import dashboard, quality
+from vitalstats.operators import comparisons, dashboard, quality
 from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
@@ -37,13 +38,14 @@ from vitalstats.plans import archives as archive_job
 from vitalstats.plans import prepare as prepare_job
 from vitalstats.plans.workspace import run_folder
 from vitalstats.sources import links
-from vitalstats.sources.csv_files import load_death_files
+from vitalstats.sources.csv_files import load_death_files, load_parts_by_name
 from vitalstats.sources.sinks import preview, publish_table, require_non_empty, write_parquet
 from vitalstats.sources.tables import (
     ARCHIVES,
     DEATHS,
     INDEX_PAGES,
     POPULATION,
+    RELEASES,
     read_mortality,
     read_prepared,
     read_table,
@@ -220,6 +222,26 @@ def death_rate_by_country_collapsed(spark: SparkSession, folder: str) -> DataFra
     return _country_rates(spark, folder, collapse=True)
 
 
+def death_rate_by_country_collapsed_published(spark: SparkSession, folder: str,
+                                              target: str | None = None) -> DataFrame:
+    """The collapsed rates per country, published at ``target``, whose earlier rows they replace."""
+    target = target or f"{run_folder(spark, 'death_rate_by_country_collapsed')}/published"
+    publish_table(_country_rates(spark, folder, collapse=True), target)
+    return spark.read.parquet(target)
+
+
+def age_standardised_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Death rates that can be compared between countries of different age structure."""
+    deaths, population, countries = read_mortality(spark, folder)
+    return comparisons.standardised_rates(select_death_files(deaths), population, countries)
+
+
+def similar_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The five countries most like each country by causes of death, under revision 10."""
+    deaths, _, countries = read_mortality(spark, folder)
+    return comparisons.similar_countries(deaths.where(F.col("source_file").isin(REVISION10_PARTS)), countries)
+
+
 _COUNTRY_GROUP = ["Country", "country_name", "Year", "Sex", "age_group_category"]
 
 
@@ -330,8 +352,9 @@ def archive_download_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return links.download_gaps(manifest, read_table(spark, folder, ARCHIVES))
 
 
-def _unzip(spark: SparkSession, folder: str, job: str, stage: bool = True) -> archive_job.UnzipResult:
-    objects = read_table(spark, folder, ARCHIVES)
+def _unzip(spark: SparkSession, folder: str, job: str, stage: bool = True,
+           table: str = ARCHIVES) -> archive_job.UnzipResult:
+    objects = read_table(spark, folder, table)
     return archive_job.unzip_archives(objects, run_folder(spark, job), stage)
 
 
@@ -368,6 +391,31 @@ def load_staged_deaths(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def current_death_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every staged death record, written as Parquet."""
+    result = _unzip(spark, folder, "current_death_records")
+    lines = load_death_files(spark, result.staged, line="line")
+    if lines is None:
+        raise ValueError("no staged death file to load")
+    out = f"{result.staged.rsplit('/', 1)[0]}/current_records"
+    write_parquet(comparisons.current_records(lines), out)
+    return spark.read.parquet(out)
+
+
+def excess_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per country, year and sex above those expected from the five years before."""
+    return comparisons.excess_deaths(current_death_records(spark, folder))
+
+
+def staged_file_parts_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The revision-10 parts of the later release, matched by header name."""
+    result = _unzip(spark, folder, "staged_file_parts_by_name", table=RELEASES)
+    parts = load_parts_by_name(spark, result.staged)
+    if parts is None:
+        raise ValueError("no staged revision-10 part to load")
+    return parts
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

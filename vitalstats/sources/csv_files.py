@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstats.functions.layout import (
@@ -106,23 +106,40 @@ def read_death_files(spark: SparkSession, folder: str,
     return union_by_name(frames)
 
 
+def _by_header(df: DataFrame, name: str, columns: Sequence[str], **more: Column) -> DataFrame:
+    """``columns`` of one file by exact header name, null where it lacks them, and its name."""
+    present = set(df.columns)
+    return df.select(F.lit(name).alias("source_file"),
+                     *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
+                     *[c.alias(label) for label, c in more.items()])
+
+
 def load_death_files(spark: SparkSession, folder: str,
                      names: Sequence[str] = (*REVISION10_PARTS, *OLDER_REVISIONS),
-                     columns: Sequence[str] = DEATH_FILE_COLUMNS) -> DataFrame | None:
+                     columns: Sequence[str] = DEATH_FILE_COLUMNS,
+                     line: str | None = None) -> DataFrame | None:
     """All staged death files as one text table tagged with ``source_file``.
 
     Columns are matched by header name; a listed column a file lacks is
     null and unlisted header columns are dropped. Absent files are skipped;
-    None when no file is present.
+    None when no file is present. ``line`` names a column to add whose
+    values rise with the lines of each file.
     """
-    frames = []
-    for name in names:
-        df = try_read_csv(spark, f"{folder}/{name}")
-        if df is None:
-            continue
-        present = set(df.columns)
-        frames.append(df.select(
-            F.lit(name).alias("source_file"),
-            *[F.col(c) if c in present else F.lit(None).cast("string").alias(c)
-              for c in columns]))
+    # Rows of one split of a file are numbered upwards by the task that reads it.
+    more = {line: F.struct("_metadata.file_block_start", F.monotonically_increasing_id())} if line else {}
+    frames = [_by_header(df, name, columns, **more) for name in names
+              if (df := try_read_csv(spark, f"{folder}/{name}")) is not None]
+    return union_by_name(frames) if frames else None
+
+
+def load_parts_by_name(spark: SparkSession, folder: str, parts: Sequence[str] = REVISION10_PARTS,
+                       columns: Sequence[str] = DEATH_FILE_COLUMNS) -> DataFrame | None:
+    """The staged parts matched by header name, with ``header_differs``.
+
+    It is true for parts whose header is not that of the first part present, so
+    that reading them by position would misplace values.
+    """
+    found = {n: df for n in parts if (df := try_read_csv(spark, f"{folder}/{n}")) is not None}
+    first = next(iter(found.values())).columns if found else []
+    frames = [_by_header(df, n, columns, header_differs=F.lit(df.columns != first)) for n, df in found.items()]
     return union_by_name(frames) if frames else None

@@ -13,6 +13,7 @@ POPULATION = "mort_population"
 COUNTRIES = "country_codes"
 INDEX_PAGES = "index_pages"
 ARCHIVES = "mort_archives"
+RELEASES = "release_archives"
 
 
 def table_path(folder: str, name: str) -> str:
