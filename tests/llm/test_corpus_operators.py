@@ -67,6 +67,23 @@ def test_quality_measures_equal_brute_force(docs, rows):
         assert q["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_common_words_tell_prose_from_keywords(spark):
+    """The keywords are made up; the prose is in languages with and without letter case."""
+    r = np.random.default_rng(5)
+    keywords = " ".join("".join(r.choice(list("bcdgklmnaeiou"), 5)) for _ in range(90))
+    italian = ("La casa di mio nonno era in una piccola valle che non si vedeva dalla strada. Per anni ci siamo andati "
+               "con la famiglia, e il giardino era pieno di rose. Ogni sera il nonno ci raccontava una storia del mare, "
+               "anche se non aveva mai visto una nave, ma questo lo abbiamo saputo solo più tardi.")
+    hindi = " ".join(["मेरे दादा का घर एक छोटी घाटी में था और वहाँ से सड़क नहीं दिखती थी।",
+                      "हम हर साल गर्मियों में परिवार के साथ वहाँ जाते थे, और बगीचा फूलों से भरा रहता था।",
+                      "शाम को दादा हमें समुद्र की कहानी सुनाते थे, जबकि उन्होंने कभी कोई जहाज नहीं देखा था।"])
+    df = spark.createDataFrame([(keywords,), (italian,), (hindi,)], "text string")
+    spam, prose, other = (r["quality"] for r in assess(df).collect())
+    assert not spam["base_failed"] and spam["class_distance"] < 0.17 and not spam["kept"]
+    assert prose["kept"] and prose["language"] == "it"
+    assert other["kept"] and other["n_words"] > 40 and other["common_distance"] is None
+
+
 def test_mix_meets_targets_and_its_documents_hold_the_words(docs):
     found = mix(docs).collect()
     assert all(r["taken"] <= 3 * r["size"] for r in found)

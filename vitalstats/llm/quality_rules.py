@@ -4,7 +4,8 @@ A document's histograms of character classes and of very common words are
 compared with the profile of each known language by Jensen-Shannon distance
 (0: equal, 1: nothing in common). A document far from every language is not
 prose: word lists, tables, shouting, symbol noise. Short texts have no stable
-histogram, so each comparison needs a minimum length.
+histogram, so each comparison needs a minimum length. Letters of scripts without
+case count as lower-case ones, and texts mostly in them are not compared by words.
 
 Everything is built-in SQL functions on the document's own row: no shuffle,
 no Python, no limit on the length of a text.
@@ -15,17 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstats.llm.common_words import COMMON_WORDS
 from vitalstats.llm.frames import SPACE, WORD, packed, unpacked
 
-# The eight most common words of each language, most common first.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los"],
-}
-# Share of words that the most common word of a language has; rank r has 1/r of it.
-TOP_WORD_SHARE = 0.065
+# The word at rank r of a language has about TOP_WORD_SHARE / r ** FALL of all words.
+TOP_WORD_SHARE, FALL = 0.062, 0.83
+# First and last ranks of the groups of common words that share a place of the histogram:
+# a short text holds too few of each single word to compare them one by one.
+RANKS = [(1, 3), (4, 10), (11, 200)]
 # Usual shares of lower-case letters, upper-case letters, white space, punctuation
 # and other characters in edited prose of these languages. Digits are left out of
 # the histogram: a phone number or a key does not make a text less of a text.
@@ -38,7 +36,8 @@ MAX_REPEAT_PERCENT = 20
 MIN_CHARS_FOR_CLASSES = 250
 MIN_WORDS_FOR_COMMON = 40
 MAX_CLASS_DISTANCE = 0.17
-MAX_COMMON_DISTANCE = 0.35
+# A text without any common word is at 0.44 or more from every language.
+MAX_COMMON_DISTANCE = 0.4
 
 
 def _distance(histogram: str, reference: str) -> str:
@@ -52,11 +51,13 @@ def _array(values: list) -> str:
     return f"array({', '.join(repr(v) if isinstance(v, str) else f'{v:.6f}D' for v in values)})"
 
 
-def _profile(language: str, vocabulary: list[str]) -> list[float]:
-    """Shares of the vocabulary's words in prose of ``language``, then of all other words."""
-    words = COMMON_WORDS[language]
-    shares = [TOP_WORD_SHARE / (words.index(w) + 1) if w in words else 0.0 for w in vocabulary]
-    return [*shares, 1 - sum(shares)]
+def _profile(language: str) -> str:
+    """SQL for a language: its common words by group of ranks, and the groups' shares, then that of all other words."""
+    groups = [COMMON_WORDS[language][first - 1:last] for first, last in RANKS]
+    shares = [sum(TOP_WORD_SHARE / (first + k)**FALL for k in range(len(words)))
+              for (first, _), words in zip(RANKS, groups, strict=True)]
+    return (f"struct('{language}' as language, array({', '.join(map(_array, groups))}) as groups, "
+            f"{_array([*shares, 1 - sum(shares)])} as shares)")
 
 
 def assess(docs: DataFrame, text: str = "text", into: str = "quality", *,
@@ -65,8 +66,8 @@ def assess(docs: DataFrame, text: str = "text", into: str = "quality", *,
     """``docs`` with a struct column ``into`` of measures and the verdict ``kept``.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, class_distance, common_distance (null below the minimum
-    length), language (the nearest one, null likewise) and kept. A null text
+    base_failed, class_distance, common_distance (null if not compared),
+    language (the nearest one, null likewise) and kept. A null text
     counts as empty and fails. A column named ``into`` is replaced; all others
     and all rows stay, repeated ones too.
     """
@@ -77,15 +78,15 @@ def assess(docs: DataFrame, text: str = "text", into: str = "quality", *,
         "row", "text", letters.alias("rest"), F.char_length("text").alias("chars"),
         F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
         F.expr(r"filter(split(text, '\n', -1), x -> x rlike '[^\\x20\\x09-\\x0D]')").alias("lines"),
-        F.regexp_extract_all(F.lower("text"), F.lit(
-            rf"(?<!\p{{L}})({'|'.join(vocabulary)})(?!\p{{L}})"), F.lit(1)).alias("common"))
+        F.expr(rf"""sort_array(filter(regexp_extract_all(lower(text), '\\p{{L}}+', 0),
+                                      w -> w in ({', '.join(map(repr, vocabulary))})))""").alias("common"))
     df = df.select(
         "*", F.size("words").alias("n_words"),
         F.char_length(F.regexp_replace("text", SPACE, "")).alias("word_chars"),
         F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         F.char_length("rest").alias("no_lower"),
         *[F.regexp_count("rest", F.lit(p)).alias(n) for n, p in (
-            ("upper", r"\p{Lu}"), ("digit", r"\p{Nd}"), ("mark", r"""[.,;:!?'"()-]"""))],
+            ("upper", r"\p{Lu}"), ("caseless", r"[\p{Lo}\p{Lm}\p{M}]"), ("digit", r"\p{Nd}"), ("mark", r"""[.,;:!?'"()-]"""))],
         # One hash for each window of five words.
         F.expr(f"""transform(slice(words, 1, greatest(size(words) - {WINDOW - 1}, 0)), (w, i) ->
             xxhash64(w, {', '.join(f'words[i + {k}]' for k in range(1, WINDOW))}))""").alias("windows"))
@@ -100,24 +101,30 @@ def assess(docs: DataFrame, text: str = "text", into: str = "quality", *,
         aggregate(transform(starts, (s, k) -> least({WINDOW}, coalesce(get(starts, k + 1) - s, {WINDOW}))),
                   0L, (total, n) -> total + n)"""))
     df = df.select("row", "chars", "n_words", "word_chars", "n_symbols", "n_repeat_words",
-                   "no_lower", "upper", "digit", "mark",
+                   "no_lower", "upper", "caseless", "digit", "mark", "common",
                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-                   F.expr(f"""transform({_array(vocabulary)}, w ->
-                       size(filter(common, x -> x = w)) / greatest(n_words, 1))""").alias("shares"))
+                   F.array_distinct("common").alias("different"))
+    # How often each different common word occurs: equal ones stand together.
+    df = df.withColumn("firsts", F.expr("transform(different, w -> array_position(common, w))"))
+    df = df.withColumn("uses", F.expr(
+        "transform(firsts, (at, k) -> coalesce(get(firsts, k + 1), size(common) + 1) - at)"))
+    df = df.withColumn("common_shares", F.expr(f"""
+        transform(array({', '.join(map(_profile, COMMON_WORDS))}), x -> struct(x.language, x.shares,
+            transform(x.groups, g -> aggregate(array_intersect(g, different), 0L, (total, w) ->
+                total + get(uses, cast(array_position(different, w) as int) - 1)) / greatest(n_words, 1)) as own))"""))
     df = df.select(
-        "*", F.expr("""transform(array(chars - no_lower, upper, chars - word_chars, mark,
-            no_lower - upper - (chars - word_chars) - digit - mark), n -> n / greatest(chars - digit, 1))""")
+        "*", F.expr("""transform(array(chars - no_lower + caseless, upper, chars - word_chars, mark,
+            no_lower - caseless - upper - (chars - word_chars) - digit - mark), n -> n / greatest(chars - digit, 1))""")
         .alias("classes"),
-        F.expr("concat(shares, array(greatest(0D, 1 - aggregate(shares, 0D, (total, x) -> total + x))))")
-        .alias("common"))
-    profiles = ", ".join(f"struct('{k}' as language, {_array(_profile(k, vocabulary))} as shares)"
-                         for k in COMMON_WORDS)
+        F.expr("""transform(common_shares, x -> struct(x.language, x.shares, concat(x.own, array(
+            greatest(0D, 1 - aggregate(x.own, 0D, (total, p) -> total + p)))) as own))""").alias("languages"))
     df = df.select(
         "*",
         F.when(F.col("chars") - F.col("digit") >= MIN_CHARS_FOR_CLASSES,
                F.expr(_distance("classes", _array(CLASS_SHARES)))).alias("class_distance"),
-        F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, F.expr(f"""array_min(transform(array({profiles}),
-            x -> struct({_distance('common', 'x.shares')} as distance, x.language)))""")).alias("nearest"),
+        F.when((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (2 * F.col("caseless") <= F.col("word_chars")),
+               F.expr(f"""array_min(transform(languages,
+                   x -> struct({_distance('x.own', 'x.shares')} as distance, x.language)))""")).alias("nearest"),
         ((F.col("n_words") < MIN_WORDS)
          | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).alias("base_failed"),
         # Keeps a caller's filter on the verdict above this step: pushed further down,
