@@ -147,6 +147,21 @@ def test_license_phrases_and_notices(spark):
     assert found[2]["n_words"] == 0 and found[1]["places"][0]["start"] == 2
 
 
+def test_edited_notices_and_versions(spark):
+    gpl = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation, "
+           "either version {} of the License, or (at your option) any later version.")
+    apache = ("Licensed under the Apache License, Version {} (the License); you may not {} this file except in "
+              "compliance with the License.")
+    cases = [(gpl.format("", 3), ["gpl-3"]), (gpl.format("", 2), ["gpl-2"]), (gpl.format("Lesser ", 3), []),
+             (apache.format("2.0", "copy"), ["apache-2"]), (apache.format("1.1", "use"), []),
+             ("Redistribution and use in source and binary forms, with or without changes, are permitted provided "
+              "that the following conditions are met", ["bsd"]),
+             ("Creative Commons Attribution-ShareAlike 4.0 International License", ["cc-by-sa"])]
+    df = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(df).collect()}
+    assert found == {k: labels for k, (_, labels) in enumerate(cases)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == mix(none).count() == assess(none).count() == 0
