@@ -34,6 +34,16 @@ def test_scored_numbers_on_examples_not_seen():
     assert np.mean((boosting.predict(trees, x) >= least) == y) > 0.97
 
 
+def test_numbers_side_by_side_are_all_found():
+    fitted = personal_data.model()
+    cases = {"call 192.168.0.1 555-123-4567 now": "call [ip] [local_phone] now",
+             "call +1 415 555 0100 (415) 555-0101": "call [local_phone] [local_phone]",
+             "call 555-123-4567 555-123-4568.": "call [local_phone] [local_phone].",
+             "isbn 978-1-234-56789-0": "isbn 978-1-234-56789-0"}
+    found = personal_data.find_spans([*cases], fitted)
+    assert [personal_data.redact_text(t, s) for t, s in zip(cases, found, strict=True)] == [*cases.values()]
+
+
 def test_redaction_keeps_the_rest():
     assert personal_data.redact_text("to a@b.cd now", [("email", 3, 9)]) == "to [email] now"
     assert personal_data.redact_text("12345", [("x", 0, 3), ("y", 1, 4)]) == "[x]5"

@@ -2,8 +2,9 @@
 
 Exact rules find the four basic kinds. For everything written less regularly,
 generators with high recall propose number spans, which may overlap; boosted
-trees score each by its format and the words before it, and a threshold
-calibrated on held-out rows picks the ones to redact. The trees are fitted once per
+trees score each by its format and the words before it, a threshold
+calibrated on held-out rows drops the doubtful ones, and of those that overlap the
+choice with the most digits, weighted by score, is redacted. The trees are fitted once per
 Python process on TRAINING_ROWS labelled examples made by a rule (``examples``), so
 the model is the same for every input.
 
@@ -13,6 +14,7 @@ in code points.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import random
 import re
@@ -41,7 +43,18 @@ _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
+# Digits and what may join them; every candidate lies in one such run.
+_RUN = re.compile(r"[+(]*[0-9][0-9 ().+-]{5,}[A-Za-z]?")
+# A candidate is never a part of digits joined by a point or hyphen.
+_FROM, _TO = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
+_NUMBER = re.compile(rf"{_FROM}\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,18}}{_TO}")
+# Usual formats, looked for at every start of a number, as a longer candidate may hold several numbers.
+_FORMATS = [re.compile(rf"{_FROM}(?=({x}){_TO})") for x in (
+    r"\+?[0-9]{1,3}[ .-]\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}",
+    r"\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}",
+    r"0[0-9]{2,4}[ -][0-9]{6,8}",
+    r"[0-9]{4}(?:[ -][0-9]{4}){3}",
+    r"[0-9]{3}-[0-9]{2}-[0-9]{4}")]
 _CONTACT = re.compile(r"tel|phone|call|fax|mobile|cell|contact|whatsapp|sms", re.I | re.A)
 _MONEY = re.compile(r"account|acct|card|iban|bank|visa|passport|ssn|tax", re.I | re.A)
 _OTHER = re.compile(r"isbn|version|order|page|year|date|total|price|id|[$#€£=/]\s*$", re.I | re.A)
@@ -127,24 +140,51 @@ def model() -> tuple[boosting.Trees, float]:
     return trees, max(0.5, boosting.threshold(boosting.predict(trees, x[held]), y[held], PRECISION))
 
 
+def candidates(text: str, taken: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Spans that may be personal numbers, also overlapping ones, outside the spans ``taken``."""
+    found, at = set(), 0
+    for start, end in [*sorted(taken), (len(text), len(text))]:
+        for run in _RUN.finditer(text, at, max(at, start)):
+            found.update(m.span() for m in _NUMBER.finditer(text, run.start(), run.end()))
+            found.update(m.span(1) for x in _FORMATS for m in x.finditer(text, run.start(), run.end()))
+        at = max(at, end)
+    return found
+
+
+def best_apart(spans: list[tuple[int, int, float]]) -> list[tuple[int, int]]:
+    """Of spans (start, end, weight), those that do not overlap and weigh most together."""
+    spans = sorted(spans, key=lambda x: x[1])
+    ends, totals, last = [e for _, e, _ in spans], [0.0], []
+    for k, (start, _, weight) in enumerate(spans):
+        before = bisect.bisect_right(ends, start, 0, k)
+        taken = totals[before] + weight > totals[k]
+        last.append(before if taken else None)
+        totals.append(totals[before] + weight if taken else totals[k])
+    chosen, k = [], len(spans)
+    while k:
+        if last[k - 1] is None:
+            k -= 1
+        else:
+            chosen.append(spans[k - 1][:2])
+            k = last[k - 1]
+    return chosen[::-1]
+
+
 def find_spans(texts: list[str], fitted: tuple[boosting.Trees, float]) -> list[list[tuple[str, int, int]]]:
-    """All spans of each text: the basic ones, then the scored ones that touch none of them."""
+    """All spans of each text: the basic ones, then the best of the scored ones outside them."""
     found, proposed = [], []
     for k, text in enumerate(texts):
         found.append(spans := base_spans(text))
-        taken = sorted((s, e) for _, s, e in spans)
-        i = 0
-        for m in _NUMBER.finditer(text):
-            while i < len(taken) and taken[i][1] <= m.start():
-                i += 1
-            if i == len(taken) or taken[i][0] >= m.end():
-                proposed.append((k, *m.span()))
+        proposed += [(k, *span) for span in sorted(candidates(text, [(s, e) for _, s, e in spans]))]
     if proposed:
         scores = boosting.predict(fitted[0], np.array([features(texts[k], s, e) for k, s, e in proposed], float))
+        likely = {}
         for (k, s, e), score in zip(proposed, scores, strict=True):
             if score >= fitted[1]:
-                kind = "local_phone" if len(_digits(texts[k][s:e])) < 12 else "account"
-                found[k].append((kind, s, e))
+                likely.setdefault(k, []).append((s, e, score * len(_digits(texts[k][s:e]))))
+        for k, spans in likely.items():
+            found[k] += [("local_phone" if len(_digits(texts[k][s:e])) < 12 else "account", s, e)
+                         for s, e in best_apart(spans)]
     return [sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1])) for spans in found]
 
 
