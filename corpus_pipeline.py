@@ -35,9 +35,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates (five-word shingles, 80 % alike)."""
-    gone = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """The document with the smallest id of each group of near-duplicates (five-word shingles, 80 % alike).
+
+    Rows are told apart by id and text, as an id may stand on several rows. Of rows equal
+    in both one stays; rows without an id all stay.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("hash")))
+    keyed = packed(docs, key=key, text=F.col("text"))
+    gone = near_duplicates(keyed, doc_id="key").filter("not kept").select(F.col("doc_id").alias("key")).distinct()
+    left = keyed.select("row", "key").join(gone, "key", "left_anti")
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("rows")).filter("key is not null and rows > 1").select("key")
+    once = left.join(repeated, "key").groupBy("key").agg(F.first("row").alias("row"))
+    return unpacked(left.join(repeated, "key", "left_anti").select("row").union(once.select("row")), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

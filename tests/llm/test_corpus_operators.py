@@ -53,6 +53,15 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows):
         k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    one, other = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    rows = [(1, one), (2, one + " more"), (2, other), (3, "c d e"), (3, "c d e"), (None, "f g"), (None, "f g")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(
+        [rows[0], rows[2], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     for r in assess(docs).collect():
         words = WORD.findall(r["text"] or "")
