@@ -146,6 +146,16 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     assert other["near"] == 0
 
 
+def test_likeness_of_texts_without_full_stops(spark):
+    r = np.random.default_rng(2)
+    words = " ".join("".join(r.choice(list("abcdefgh"), 5)) for _ in range(150))
+    signs = "".join(map(chr, r.integers(0x4E00, 0x5E00, 600)))
+    rows = [(t, t[:len(t) * 2 // 3] + t[:len(t) // 3][::-1]) for t in (words, signs)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    for (near,) in df.select(likeness(merkle_tree("a"), merkle_tree("b"))).collect():
+        assert 0.35 < near < 0.65
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Under the MIT License, under the mit-license!", "licensed under CC BY-NC 4.0", None, "mit license",
              "Licensed under the GNU General Public License, version 3."]
