@@ -60,6 +60,19 @@ def test_secrets_are_found_below_layers_of_encoding():
     assert secret_scan.find_spans("") == []
 
 
+def test_secrets_in_wrapped_base64_and_after_a_path():
+    """Keys and texts are made up."""
+    secret = 'password = "hunter2hunter2"'
+    filler = " ".join(f"{k * 7919 % 1000}" for k in range(200))
+    for data in (f"{'x' * 45} {secret} {'y' * 70}".encode(), gzip.compress(f"{filler} {secret}".encode())):
+        wrapped = base64.encodebytes(data).decode().strip()
+        assert ("encoded_assign", 3, 3 + len(wrapped)) in secret_scan.find_spans(f"é:\n{wrapped}\nend")
+    for data in (secret.encode(), gzip.compress(secret.encode())):
+        for folder in ("files/", "a/files/", "my-files/", "my_file/"):
+            path = folder + base64.b64encode(data).decode()
+            assert ("encoded_assign", 0, len(path)) in secret_scan.find_spans(path)
+
+
 def test_piece_counts_equal_the_best_of_all_segmentations():
     pieces = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"ca"]
     trie = Trie({p: rank for rank, p in enumerate(pieces)})

@@ -40,6 +40,13 @@ _ESCAPED = re.compile(r"[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 
+# Such lines one below the other, and what may begin encoded data inside a path: compressed data by its first bytes.
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_PACKED_PART = re.compile(r"[/_-](?=H4sI|eAE|eF4|eJw|eNo)")
+_UNREADABLE = re.compile(r"[\x00-\x08\x0E-\x1F\uDC80-\uDCFF]")
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Secrets written openly in ``text``."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -53,9 +60,9 @@ def _readable(data: bytes, limit: int) -> str | None:
         opened = zlib.decompressobj(47)
         try:
             out = opened.decompress(data, limit)
+            data = b"" if opened.unconsumed_tail else out
         except zlib.error:
-            return None
-        data = b"" if opened.unconsumed_tail else out
+            pass  # Plain text can begin with the same byte, an "x".
     try:
         text = data.decode()
     except UnicodeDecodeError:
@@ -63,6 +70,56 @@ def _readable(data: bytes, limit: int) -> str | None:
     return text if text.isprintable() or not re.search(r"[\x00-\x08\x0E-\x1F]", text) else None
 
 
+def _bytes(piece: str) -> bytes:
+    """What base64 text of either alphabet stands for; nothing if it is malformed."""
+    piece = piece.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        return base64.b64decode(piece + "=" * (-len(piece) % 4), validate=True)
+    except (binascii.Error, ValueError):
+        return b""
+
+
+def _opened(piece: str) -> str | None:
+    return _readable(_bytes(piece), MAX_GROWTH * len(piece))
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
+    """Base64 over several lines of one width, of which the last may be shorter."""
+    for m in _LINES.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *m.span())]
+        first = 0
+        while first < len(lines):
+            width, after = lines[first][1] - lines[first][0], first + 1
+            while after < len(lines) and lines[after][1] - lines[after][0] == width:
+                after += 1
+            shorter = after < len(lines) and lines[after][1] - lines[after][0] < width
+            # What follows may be a plain word instead of the last line.
+            for end in ([after + 1] if shorter else []) + [after]:
+                if width >= 20 and end > first + 1 and (
+                        opened := _opened("".join(text[s:e] for s, e in lines[first:end]))):
+                    yield lines[first][0], lines[end - 1][1], opened
+                    break
+            first = after
+
+
+def _parts(piece: str) -> Iterator[str]:
+    """What parts of ``piece`` after a '/', '-' or '_' decode to, as in a path that ends in base64."""
+    for m in _PACKED_PART.finditer(piece):
+        if opened := _opened(piece[m.end():]):
+            yield opened
+    starts = [m.end() for m in re.finditer("[/_-]", piece) if len(piece) - m.end() >= 20]
+    # Parts that start a multiple of four apart share their bytes: the first one after the last
+    # unreadable byte holds all later ones.
+    for shift in {s % 4 for s in starts}:
+        data = _bytes(piece[shift:])
+        decoded = data.decode(errors="surrogateescape")
+        bad = max((m.end() for m in _UNREADABLE.finditer(decoded)), default=0)
+        clean = len(decoded[:bad].encode(errors="surrogateescape"))
+        at = next((b for s in starts if s % 4 == shift and (b := (s - shift) // 4 * 3) >= clean), None)
+        if at is not None and (opened := _readable(data[at:], MAX_GROWTH * len(piece))):
+            yield opened
+
+
 def layers(text: str) -> Iterator[tuple[int, int, str]]:
     """Each encoded piece of ``text``: start, end and what it decodes to."""
     if "%" in text:
@@ -72,13 +129,12 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
         for m in _ESCAPED.finditer(text):
             yield *m.span(), _ESCAPE.sub(lambda e: chr(int(e[0][2:], 16)), m[0])
     for m in _BASE64.finditer(text):
-        piece = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(piece + "=" * (-len(piece) % 4), validate=True)
-        except (binascii.Error, ValueError):
-            continue
-        if opened := _readable(data, MAX_GROWTH * len(piece)):
+        if opened := _opened(m[0]):
             yield *m.span(), opened
+        else:
+            for opened in _parts(m[0]):
+                yield *m.span(), opened
+    yield from _wrapped(text)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
