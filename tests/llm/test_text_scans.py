@@ -105,3 +105,9 @@ def test_main_text_of_a_page(network):
             "<p>One\n two<p>Three.</article><footer>Contact us</footer>")
     assert main_text.extract([page, ""], network) == ["A & B\nOne two\nThree.", ""]
     assert blocks("<p>a<br>b") == [(("p",), "a b", 0)]
+
+
+def test_custom_tags_and_closed_drawings_hide_no_text():
+    for tag in ("<svg-icon name=a></svg-icon>", "<svg/>", '<svg class="a>b" />', "<title-bar></title-bar>"):
+        assert [b.text for b in blocks(f"<p>One</p>{tag}<p>Two</p><svg><path/>x</svg><p>Three")] == ["One", "Two", "Three"]
+    assert blocks("<main>" + "<div>" * 20 + "x")[0].path == ("main", *["div"] * 20)

@@ -16,16 +16,15 @@ from vitalstats.llm.page_blocks import Block
 
 PATH_ROWS, WORD_ROWS, MEASURES = 512, 64, 4
 ROWS = PATH_ROWS + WORD_ROWS + MEASURES
-WORDS_READ = 12
 SIZE, HIDDEN = 16, 12
 
 
 def vector(block: Block) -> np.ndarray:
-    """Bag of the block's hashed path and first and last words, and its measures."""
+    """Bag of the block's hashed path and words, and its measures."""
     x = np.zeros(ROWS, np.float32)
     for depth, name in enumerate(reversed(block.path)):
         x[zlib.crc32(name.encode()) % PATH_ROWS] += 1 / (1 + depth / 4)
-    words = block.text.split(" ", WORDS_READ)[:WORDS_READ]
+    words = block.text.split(" ")
     for word in words:
         x[PATH_ROWS + zlib.crc32(word.lower().encode()) % WORD_ROWS] += 0.15 / len(words)
     x[-MEASURES:] = (min(1, len(block.text) / 400), block.linked / max(1, len(block.text), block.linked),

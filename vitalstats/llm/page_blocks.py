@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<svg(?=[\s/])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*(?<=/)>"""
+    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>"""
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -39,7 +40,7 @@ def blocks(page: str) -> list[Block]:
     def flush() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            found.append(Block(tuple(w for _, words in stack[-12:] for w in words), text, linked))
+            found.append(Block(tuple(w for _, words in stack for w in words), text, linked))
         parts.clear()
         linked = 0
 
