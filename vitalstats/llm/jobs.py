@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstats.llm import personal_data, secret_scan
+from vitalstats.llm import class_model, personal_data, secret_scan
 from vitalstats.llm.frames import digest
 from vitalstats.llm.license_scan import scan_licenses
 from vitalstats.llm.main_text import main_text
@@ -97,3 +97,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     docs = _documents(spark, folder)
     return _span_report(docs, personal_data.personal_spans(docs), personal_data.BASE_KINDS)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of word classes learned from nine tenths of them."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = class_model.fit(docs.filter(~held_out))
+    return class_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
