@@ -26,7 +26,7 @@ def texts():
 @pytest.fixture(scope="module")
 def model(spark, texts):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, word int").repartition(3)
-    return class_model.fit(docs, classes=8, clustered=48, listed=49)
+    return class_model.fit(docs, classes=8, clustered=48, listed=52)
 
 
 def test_scores_equal_the_formulas(spark, texts, model):
@@ -100,3 +100,9 @@ def test_nothing_to_learn_from(spark):
     model = class_model.fit(docs.limit(0))
     assert sorted(r["n_known"] for r in class_model.score(docs, model).collect()) == [0, 0]
     assert class_model.score(docs.limit(0), model).count() == 0
+
+
+def test_frequent_words_are_never_more_than_asked_for(spark):
+    counts = spark.createDataFrame([(bytes([k]), n) for k, n in enumerate([9, 9, 5, 1, 1, 1, 300])], "word binary, n long")
+    for most, found in ((7, 7), (6, 4), (4, 4), (3, 3), (2, 1), (0, 0)):
+        assert len(class_model._most_frequent(counts, most)) == found

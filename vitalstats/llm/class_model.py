@@ -30,7 +30,7 @@ CLASSES = 64  # the first holds the end alone, the last the rare words
 CLUSTERED = 16_384  # words with a class by exchange
 LISTED = 200_000  # words whose counts are sent to all tasks
 ROUNDS = 10
-LEAST_GAIN = 1e-3  # natural log units per token that a round must add for another one to follow
+LEAST_GAIN = 5e-3  # natural log units per token that a round must add for another one to follow
 SMOOTHING = 0.1
 MOST_HELD = 500_000  # distinct words, or word pairs, that a task holds before it passes them on
 
@@ -154,6 +154,22 @@ def _transitions(contexts: DataFrame, classes: np.ndarray, size: int) -> np.ndar
     return table.reshape(size, size)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """Words by falling count, down to the least count that no more than ``most`` words reach.
+
+    That count is found among steps of a sixteenth of an octave, so no task sorts the words of others.
+    """
+    stepped = counts.withColumn("step", F.floor(16 * F.log2("n")))
+    least, room = None, most
+    for step, words in stepped.groupBy("step").count().orderBy(F.desc("step")).collect():  # under 1024 rows
+        room -= words
+        if room < 0:
+            break
+        least = step
+    found = [] if least is None else stepped.filter(F.col("step") >= least).select("word", "n").collect()
+    return sorted(((bytes(word), n) for word, n in found), key=lambda x: (-x[1], x[0]))
+
+
 class ClassModel(NamedTuple):
     """``counts``: (word, n) of all words. ``total`` tokens and ``distinct`` ones, the end included.
 
@@ -177,8 +193,7 @@ def fit(docs: DataFrame, text: str = "text", classes: int = CLASSES, clustered:
     counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     is_end = F.col("word") == F.lit(END)
     total, distinct, ends = (v or 0 for v in counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first())
-    top = counts.filter(~is_end).orderBy(F.desc("n"), "word").limit(listed).collect()  # at most ``listed`` rows
-    frequent = {END: ends} | {bytes(word): n for word, n in top}
+    frequent = {END: ends} | dict(_most_frequent(counts.filter(~is_end), listed))
 
     index = {word: k for k, word in enumerate(list(frequent)[:clustered + 1])}
     pairs = stored(texts.mapInArrow(_count_pairs(index), "before long, after long, n long")
