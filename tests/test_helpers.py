@@ -1,7 +1,6 @@
-"""Small helpers: band slot grouping, the bounded size check, run folders."""
+"""Small helpers: band slot grouping, run folders."""
 
 from vitalstats.functions.layout import AGE_BANDS, SLOT_LABELS
-from vitalstats.operators.joins import has_at_most
 from vitalstats.operators.rates import band_slots
 from vitalstats.plans.workspace import run_folder, shared_folder
 
@@ -14,12 +13,6 @@ def test_band_slots_collect_unnamed_slots_under_the_default():
     assert band_slots({"all ages": SLOT_LABELS}, None) == {"all ages": list(SLOT_LABELS)}
 
 
-def test_has_at_most(spark):
-    df = spark.range(10).repartition(3)
-    assert has_at_most(df, 10) and has_at_most(df, 11)
-    assert not has_at_most(df, 9) and not has_at_most(df, 0)
-
-
 def test_run_folders_are_new_each_time(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b

@@ -54,7 +54,7 @@ def test_shuffled_join_gives_the_same_prepared_rows(tables):
     deaths, population, countries = tables
     d = select_death_files(deaths)
     broadcast = join_population(d, population, countries)
-    salted = join_population(d, population, countries, max_broadcast_rows=0, salt_buckets=4)
+    salted = join_population(d, population, countries, salt_buckets=4)
     assert "__salt" in _plan(salted)
     assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(
         map(tuple, salted.collect()), key=repr)
@@ -71,8 +71,7 @@ def test_shuffled_band_totals_match(tables, collapse):
                       .fillna(-1.0).collect())
 
     plain = band_totals(d, population, countries, collapse=collapse)
-    salted = band_totals(d, population, countries, collapse=collapse, max_broadcast_rows=0,
-                         salt_buckets=3)
+    salted = band_totals(d, population, countries, collapse=collapse, salt_buckets=3)
     assert summed(plain) == summed(salted)
 
 
@@ -107,7 +106,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = join_small_side(big, small, ["key"], max_broadcast_rows=0, salt_buckets=8)
+        joined = join_small_side(big, small, ["key"], salt_buckets=8)
         hot = (joined.where("key = 'hot'").groupBy(F.spark_partition_id().alias("p")).count()
                .collect())
         assert joined.count() == 9000

@@ -61,7 +61,7 @@ def test_member_writes_in_pieces_match(spark, scratch):
 
 def test_salted_checks_match(spark, data_root):
     deaths, population, countries = read_mortality(spark, f"{data_root}/odd")
-    forced = dict(max_broadcast_rows=0, salt_buckets=3)
+    forced = dict(salt_buckets=3)
     for fn, args in [(quality.unknown_country_codes, (deaths, population, countries)),
                      (quality.unmatched_death_rows, (deaths, population))]:
         plain = sorted(map(tuple, fn(*args).collect()), key=repr)

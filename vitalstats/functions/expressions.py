@@ -89,6 +89,21 @@ def sum_skipping_nulls_sql(values: Sequence[str]) -> str:
     return f"CASE WHEN {present} THEN {total} END"
 
 
+def format_cause_sql(x: str) -> str:
+    """SQL for ``format_cause`` of the SQL expression ``x``."""
+    return (f"CASE WHEN length({x}) = 4 "
+            f"THEN concat(substring({x}, 1, 3), '.', substring({x}, 4, 1)) ELSE {x} END")
+
+
+def age_band_sql(x: str, bands: Mapping[str, Sequence[str]] = AGE_BANDS,
+                 default: str | None = DEFAULT_BAND) -> str:
+    """SQL for ``age_band`` of the SQL expression ``x``."""
+    whens = " ".join(f"WHEN {x} IN ({', '.join(map(sql_text, slots))}) THEN {sql_text(label)}"
+                     for label, slots in bands.items() if slots)
+    other = "CAST(NULL AS STRING)" if default is None else sql_text(default)
+    return f"CASE {whens} ELSE {other} END" if whens else other
+
+
 def parse_count(c: str | Column) -> Column:
     """Read a text count as a double; text that is not a number gives null."""
     if isinstance(c, str):
@@ -124,9 +139,7 @@ def format_cause(c: str | Column) -> Column:
     length, and null, pass through unchanged.
     """
     if isinstance(c, str):
-        x = quote(c)
-        return F.expr(f"CASE WHEN length({x}) = 4 "
-                      f"THEN concat(substring({x}, 1, 3), '.', substring({x}, 4, 1)) ELSE {x} END")
+        return F.expr(format_cause_sql(quote(c)))
     return F.when(F.length(c) == 4,
                   F.concat(F.substring(c, 1, 3), F.lit("."), F.substring(c, 4, 1))
                   ).otherwise(c)
@@ -140,11 +153,7 @@ def age_band(c: str | Column, bands: Mapping[str, Sequence[str]] = AGE_BANDS,
     null, which lets a caller leave them out.
     """
     if isinstance(c, str):
-        x = quote(c)
-        whens = " ".join(f"WHEN {x} IN ({', '.join(sql_text(v) for v in slots)}) "
-                         f"THEN {sql_text(label)}" for label, slots in bands.items())
-        other = sql_text(default) if default is not None else "CAST(NULL AS STRING)"
-        return F.expr(f"CASE {whens} ELSE {other} END" if whens else other)
+        return F.expr(age_band_sql(quote(c), bands, default))
     expr = None
     for label, slots in bands.items():
         cond = c.isin(list(slots))

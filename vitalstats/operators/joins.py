@@ -6,10 +6,10 @@ Sex and the slot numbers agree, so the join runs on the wide rows (26 times
 fewer rows than the long tables) and the matched pairs are unpivoted
 afterwards. Infant slots have no population slot and never match.
 
-The population and country sides are small: they grow with the number of
-country-years, not with the number of deaths. They are broadcast only after
-a bounded row count proves them small; otherwise the join shuffles, with the
-large side salted so that one hot country-year cannot land in a single task.
+The population and country sides are usually small: they grow with the number of
+country-years, not with the number of deaths. Spark decides how to join them by their measured size: it
+broadcasts a side below its threshold, and else shuffles both and splits partitions
+that a hot country-year makes too large.
 """
 
 from __future__ import annotations
@@ -27,54 +27,22 @@ from vitalstats.functions.layout import (
     WIDE_JOIN_KEYS,
 )
 
-# Largest row count of a side that is broadcast; above it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 500_000
-# Number of salt values spreading each key of the large side in a shuffled join.
-DEFAULT_SALT_BUCKETS = 32
-
 _SALT = "__salt"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Each partition stops after ``max_rows + 1`` rows, so the check costs at
-    most one pass over the frame, and much less when it is large; a side
-    that passes is read in full by the broadcast anyway.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                    salt_buckets: int = 1) -> DataFrame:
     """Equi-join a large frame with a frame expected to be small.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the large side
-    is the one kept). The small side is
-    broadcast when its row count is proven to be at most
-    ``max_broadcast_rows``. Otherwise both sides shuffle on the keys plus a
-    salt: each large-side row takes a salt from a hash of its whole content
-    (the same on every retry of a task, whatever order rows arrive in), and
-    the small side is replicated once per salt value, so a hot key is
-    spread over ``salt_buckets`` tasks. Exact copies of one row share a
-    salt; Spark's adaptive skew-join handling splits a partition they make
-    too large.
-
-    ``max_broadcast_rows=None`` leaves the choice to Spark's adaptive
-    execution, which measures the small side once it is materialized and
-    broadcasts it only when it is below the broadcast threshold, splitting
-    skewed partitions otherwise. That suits a small side that is itself an
-    aggregate of the large one, where a separate count would compute the
-    large side twice.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the large side is the one kept).
+    By default Spark's adaptive execution picks the join by the size of the small side and
+    splits skewed partitions. Where it is switched off, ``salt_buckets`` spreads every key over
+    so many tasks: large-side rows take a salt from a hash of their content, which is the same
+    on every retry of a task, and the small side is repeated once per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} is not supported here")
     on = list(on)
-    if max_broadcast_rows is None:
-        return big.join(small, on, how)
-    if max_broadcast_rows > 0 and has_at_most(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), on, how)
     if salt_buckets <= 1:
         return big.join(small, on, how)
     salted_big = big.withColumn(

@@ -77,23 +77,25 @@ def staged_members(result: UnzipResult) -> DataFrame:
 
 def prepare_from_staged(spark: SparkSession, folder: str,
                         selection: prepare_job.Selection | None = prepare_job.DEFAULT_SELECTION,
-                        **join_options) -> DataFrame:
+                        parts_by_name: bool = False, **join_options) -> DataFrame:
     """The prepared long table from the staged death, population and country files."""
-    deaths = read_death_files(spark, folder)
+    deaths = read_death_files(spark, folder, parts_by_name=parts_by_name)
     population = read_required(spark, f"{folder}/{POPULATION_FILE}")
     countries = read_required(spark, f"{folder}/{COUNTRY_FILE}")
     return prepare_job.prepare_mortality(deaths, population, countries, selection,
                                          death_files_tagged=True, **join_options)
 
 
-def archives_to_rates(objects: DataFrame, work: str, target: str | None = None) -> DataFrame:
+def archives_to_rates(objects: DataFrame, work: str, target: str | None = None,
+                      prepared: str | None = None) -> DataFrame:
     """The whole data path: unzip and stage, read the staged files, prepare, publish.
 
-    Returns the published rates, read back in the published order.
+    The prepared table goes to ``prepared`` and the rates to ``target``, replacing what is
+    there; both default to folders of ``work``. Returns the published rates, read back in
+    the published order.
     """
     spark = objects.sparkSession
     result = unzip_archives(objects, work)
-    prepared = prepare_from_staged(spark, result.staged)
-    prepared_path = f"{work}/australia_data"
-    prepare_job.run_prepare(prepared, prepared_path, files=4)
-    return aggregate_job.run_aggregate(spark, prepared_path, target or f"{work}/published")
+    prepared = prepared or f"{work}/australia_data"
+    prepare_job.run_prepare(prepare_from_staged(spark, result.staged), prepared, files=4)
+    return aggregate_job.run_aggregate(spark, prepared, target or f"{work}/published")

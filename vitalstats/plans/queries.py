@@ -21,7 +21,7 @@ from vitalstats.functions.layout import (
     REVISION10_PARTS,
     SLOT_LABELS,
 )
-from vitalstats.operators import comparisons, dashboard, quality
+from vitalstats.operators import comparisons, dashboard, life_tables, quality
 from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
@@ -36,9 +36,10 @@ from vitalstats.operators.reshape import (
 from vitalstats.plans import aggregate as aggregate_job
 from vitalstats.plans import archives as archive_job
 from vitalstats.plans import prepare as prepare_job
+from vitalstats.plans import refresh
 from vitalstats.plans.workspace import run_folder
 from vitalstats.sources import links
-from vitalstats.sources.csv_files import load_death_files, load_parts_by_name
+from vitalstats.sources.csv_files import file_report, load_death_files, load_parts_by_name
 from vitalstats.sources.sinks import preview, publish_table, require_non_empty, write_parquet
 from vitalstats.sources.tables import (
     ARCHIVES,
@@ -72,22 +73,22 @@ def _checked_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return read_mortality(spark, folder)
 
 
-def prepare_mortality(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared long table for country 5020, 2010-2015, written as four Parquet files."""
+def prepare_mortality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Prepared long table for country 5020, 2010-2015, written as four Parquet files at ``target``."""
     deaths, population, countries = _checked_inputs(spark, folder)
-    out = f"{run_folder(spark, 'prepare_mortality')}/australia_data"
+    out = target or f"{run_folder(spark, 'prepare_mortality')}/australia_data"
     prepared = prepare_job.prepare_mortality(deaths, population, countries)
     prepare_job.run_prepare(prepared, out, files=4)
     return spark.read.parquet(out)
 
 
-def aggregate_mortality(spark: SparkSession, folder: str) -> DataFrame:
-    """Published Australian death rates: prepare, write, read back, aggregate, publish."""
-    deaths, population, countries = _checked_inputs(spark, folder)
+def aggregate_mortality(spark: SparkSession, folder: str, target: str | None = None,
+                        prepared: str | None = None) -> DataFrame:
+    """Published Australian death rates: prepare, write, read back, aggregate, publish at ``target``."""
     run = run_folder(spark, "aggregate_mortality")
-    prepared = prepare_job.prepare_mortality(deaths, population, countries)
-    prepare_job.run_prepare(prepared, f"{run}/australia_data", files=4)
-    return aggregate_job.run_aggregate(spark, f"{run}/australia_data", f"{run}/published")
+    prepared = prepared or f"{run}/australia_data"
+    prepare_mortality(spark, folder, prepared)
+    return aggregate_job.run_aggregate(spark, prepared, target or f"{run}/published")
 
 
 def aggregate_mortality_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +243,26 @@ def similar_countries(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.similar_countries(deaths.where(F.col("source_file").isin(REVISION10_PARTS)), countries)
 
 
+def _death_files_and_population(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    deaths, population, _ = read_mortality(spark, folder)
+    return select_death_files(deaths), population
+
+
+def life_expectancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Life table per country, year and sex."""
+    return life_tables.life_expectancy(*_death_files_and_population(spark, folder))
+
+
+def life_years_lost_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Years of life expectancy gained if a cause of death disappeared."""
+    return life_tables.years_lost_by_cause(*_death_files_and_population(spark, folder))
+
+
+def mortality_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Death rates by age for the five years after each country's last reported one."""
+    return life_tables.forecast_rates(*_death_files_and_population(spark, folder))
+
+
 _COUNTRY_GROUP = ["Country", "country_name", "Year", "Sex", "age_group_category"]
 
 
@@ -374,10 +395,27 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     return archive_job.member_audit(archive_job.list_archives(objects, run_folder(spark, "archive_members")))
 
 
-def archives_to_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole data path from stored archives to the published Australian rates."""
+def archives_to_rates(spark: SparkSession, folder: str, target: str | None = None,
+                      prepared: str | None = None) -> DataFrame:
+    """The whole data path from stored archives to the Australian rates published at ``target``."""
+    objects = read_table(spark, folder, ARCHIVES)
+    return archive_job.archives_to_rates(objects, run_folder(spark, "archives_to_rates"), target, prepared)
+
+
+def refresh_published_rates(spark: SparkSession, folder: str, target: str | None = None,
+                            prepared: str | None = None) -> DataFrame:
+    """Publish the Australian rates, then again at the same place with a new release; what changed."""
+    work = run_folder(spark, "refresh_published_rates")
+    places = prepared or f"{work}/australia_data", target or f"{work}/published"
     objects = read_table(spark, folder, ARCHIVES)
-    return archive_job.archives_to_rates(objects, run_folder(spark, "archives_to_rates"))
+    refresh.refresh_rates(objects, f"{work}/before", *places)
+    return refresh.refresh_rates(refresh.with_release(objects, read_table(spark, folder, RELEASES)), f"{work}/after", *places)
+
+
+def staged_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which input files a rates run reads, finds empty or has to skip."""
+    result = _unzip(spark, folder, "staged_file_report")
+    return file_report(spark, result.staged, result.winners)
 
 
 def load_staged_deaths(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,35 @@ def try_read_csv(spark: SparkSession, path: str) -> DataFrame | None:
     return df if df.columns else None
 
 
+class StagedFile(NamedTuple):
+    """The names in a file's header row, and its data lines with columns ``_c0``, ``_c1`` and so on."""
+
+    header: list[str]
+    rows: DataFrame
+
+    def values(self, columns: Sequence[str]) -> list[Column]:
+        """``columns`` by exact header name, null where the file lacks them; of equal names the first counts."""
+        return [(F.col(f"_c{self.header.index(c)}") if c in self.header else F.lit(None).cast("string")).alias(c)
+                for c in columns]
+
+
+def read_staged(spark: SparkSession, path: str) -> StagedFile | None:
+    """One staged file with its names as written, or None when it is absent or blank.
+
+    Names may differ in letter case alone or repeat, which a table's own columns could not.
+    """
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException:
+        return None
+    first = lines.filter(F.col("value").rlike(r"[^\x00-\x20]")).head()
+    if first is None:
+        return None
+    header = next(csv.reader([first["value"]]))
+    schema = ", ".join(f"_c{k} string" for k in range(len(header)))
+    return StagedFile(header, spark.read.option("header", "true").schema(schema).csv(path))
+
+
 def read_parts(spark: SparkSession, paths: Sequence[str]) -> tuple[list[DataFrame], list[str]]:
     """Read the files that exist among ``paths``; also return the paths skipped."""
     parts, missing = [], []
@@ -92,13 +123,18 @@ def read_death_files(spark: SparkSession, folder: str,
     them by header name instead, so a part with reordered columns is read
     right). The older revisions are required and matched by column name.
     """
-    found, absent = read_parts(spark, [f"{folder}/{p}" for p in parts])
+    paths = [f"{folder}/{p}" for p in parts]
+    if parts_by_name:
+        files = {path: read_staged(spark, path) for path in paths}
+        absent = [path for path, file in files.items() if file is None]
+        found = [file.rows.select(*file.values(TAGGED_DEATH_COLUMNS)) for file in files.values() if file]
+    else:
+        found, absent = read_parts(spark, paths)
     if not found:
         raise ValueError(f"none of {', '.join(parts)} has a header row in {folder}")
     if absent:
         _log.warning("rates will lack these absent or empty parts: %s", ", ".join(absent))
-    trimmed = [drop_columns(p) for p in found]
-    combined = union_by_name(trimmed) if parts_by_name else union_parts(trimmed)
+    combined = union_parts(found if parts_by_name else [drop_columns(p) for p in found])
     frames = [tag_revision(combined, 10).select(*TAGGED_DEATH_COLUMNS)]
     for name, revision in older.items():
         frames.append(read_revision(spark, f"{folder}/{name}", revision)
@@ -106,14 +142,6 @@ def read_death_files(spark: SparkSession, folder: str,
     return union_by_name(frames)
 
 
-def _by_header(df: DataFrame, name: str, columns: Sequence[str], **more: Column) -> DataFrame:
-    """``columns`` of one file by exact header name, null where it lacks them, and its name."""
-    present = set(df.columns)
-    return df.select(F.lit(name).alias("source_file"),
-                     *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
-                     *[c.alias(label) for label, c in more.items()])
-
-
 def load_death_files(spark: SparkSession, folder: str,
                      names: Sequence[str] = (*REVISION10_PARTS, *OLDER_REVISIONS),
                      columns: Sequence[str] = DEATH_FILE_COLUMNS,
@@ -127,8 +155,8 @@ def load_death_files(spark: SparkSession, folder: str,
     """
     # Rows of one split of a file are numbered upwards by the task that reads it.
     more = {line: F.struct("_metadata.file_block_start", F.monotonically_increasing_id())} if line else {}
-    frames = [_by_header(df, name, columns, **more) for name in names
-              if (df := try_read_csv(spark, f"{folder}/{name}")) is not None]
+    frames = [file.rows.select(F.lit(name).alias("source_file"), *file.values(columns), *[c.alias(n) for n, c in more.items()])
+              for name in names if (file := read_staged(spark, f"{folder}/{name}"))]
     return union_by_name(frames) if frames else None
 
 
@@ -139,7 +167,30 @@ def load_parts_by_name(spark: SparkSession, folder: str, parts: Sequence[str] =
     It is true for parts whose header is not that of the first part present, so
     that reading them by position would misplace values.
     """
-    found = {n: df for n in parts if (df := try_read_csv(spark, f"{folder}/{n}")) is not None}
-    first = next(iter(found.values())).columns if found else []
-    frames = [_by_header(df, n, columns, header_differs=F.lit(df.columns != first)) for n, df in found.items()]
+    found = {n: file for n in parts if (file := read_staged(spark, f"{folder}/{n}"))}
+    first = next(iter(found.values())).header if found else []
+    frames = [file.rows.select(F.lit(n).alias("source_file"), *file.values(columns),
+                               F.lit(file.header != first).alias("header_differs")) for n, file in found.items()]
     return union_by_name(frames) if frames else None
+
+
+def file_report(spark: SparkSession, folder: str, winners: DataFrame) -> DataFrame:
+    """What a run finds of each file it asks for: one row per file, absent ones included.
+
+    ``winners`` (name, archive, length) tells which archive each file in ``folder`` came from.
+    ``status`` is 'absent', 'empty' (0 bytes) or 'read'; ``rows`` counts the lines after the header
+    that are not blank. Only the revision-10 parts may be missing, so only they are not ``required``.
+    """
+    names = [*REVISION10_PARTS, *OLDER_REVISIONS, POPULATION_FILE, COUNTRY_FILE]
+    staged = {r["name"]: r for r in winners.filter(F.col("name").isin(names)).select("name", "archive", "length").collect()}
+    files = {n: file for n in staged if staged[n]["length"] and (file := read_staged(spark, f"{folder}/{n}"))}
+    lines = [file.rows.select(F.lit(n).alias("file")) for n, file in files.items()]
+    counts = dict(union_by_name(lines).groupBy("file").count().collect()) if lines else {}
+    rows = []
+    for name in names:
+        source = staged.get(name)
+        status = "absent" if source is None else "read" if source["length"] else "empty"
+        rows.append((name, name not in REVISION10_PARTS, status, source and source["archive"],
+                     len(files[name].header) if name in files else 0, counts.get(name, 0)))
+    return spark.createDataFrame(
+        rows, "file string, required boolean, status string, archive string, header_columns int, rows bigint")
