@@ -34,6 +34,7 @@ from vitalstats.operators.reshape import (
     unpivot_population,
 )
 from vitalstats.plans import aggregate as aggregate_job
+from vitalstats.plans import arrivals
 from vitalstats.plans import archives as archive_job
 from vitalstats.plans import prepare as prepare_job
 from vitalstats.plans import refresh
@@ -412,6 +413,14 @@ def refresh_published_rates(spark: SparkSession, folder: str, target: str | None
     return refresh.refresh_rates(refresh.with_release(objects, read_table(spark, folder, RELEASES)), f"{work}/after", *places)
 
 
+def rate_changes_by_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Which archive changed which published Australian rate, in the order of their arrival."""
+    work = run_folder(spark, "rate_changes_by_archive")
+    columns = ["path", "modificationTime", "content"]
+    objects = read_table(spark, folder, ARCHIVES).select(columns).union(read_table(spark, folder, RELEASES).select(columns))
+    return arrivals.follow_archives(objects, work, target or f"{work}/published")
+
+
 def staged_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which input files a rates run reads, finds empty or has to skip."""
     result = _unzip(spark, folder, "staged_file_report")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +18,21 @@ from vitalstats.sources.sinks import publish_table, write_parquet
 from vitalstats.sources.tables import read_prepared
 
 
-def rate_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def rate_changes(old: DataFrame, new: DataFrame, by: Sequence[str] = RATE_KEYS) -> DataFrame:
     """Every rate of two published tables, with what became of it: 'added', 'removed', 'changed' or 'same'.
 
-    Keys and rates are compared so that null equals null.
+    Rates are told apart by the columns ``by``; null equals null in these and in the rates.
     """
     def side(rates: DataFrame, name: str) -> DataFrame:
-        return rates.select(*RATE_KEYS, *[
+        return rates.select(*by, *[
             (F.col("death_percentage") if s == name else F.lit(None).cast("float")).alias(f"{s}_rate") for s in ("old", "new")],
             *[F.lit(s == name).alias(f"in_{s}") for s in ("old", "new")])
 
-    both = side(old, "old").union(side(new, "new")).groupBy(*RATE_KEYS).agg(
+    both = side(old, "old").union(side(new, "new")).groupBy(*by).agg(
         *[F.max(c).alias(c) for c in ("old_rate", "new_rate", "in_old", "in_new")])
     change = (F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")
               .when(F.col("old_rate").eqNullSafe(F.col("new_rate")), "same").otherwise("changed"))
-    return both.select(*RATE_KEYS, "old_rate", "new_rate", change.alias("change"))
+    return both.select(*by, "old_rate", "new_rate", change.alias("change"))
 
 
 def published_rates(spark: SparkSession, target: str) -> DataFrame:
