@@ -21,7 +21,7 @@ from vitalstats.functions.layout import (
     REVISION10_PARTS,
     SLOT_LABELS,
 )
-from vitalstats.operators import comparisons, dashboard, life_tables, quality
+from vitalstats.operators import causes, certainty, comparisons, dashboard, life_tables, quality
 from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
@@ -264,6 +264,26 @@ def mortality_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return life_tables.forecast_rates(*_death_files_and_population(spark, folder))
 
 
+def smoothed_death_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Death rates by country and cause, steadied where there are few people."""
+    return certainty.smoothed_rates(*_death_files_and_population(spark, folder))
+
+
+def top_cause_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each rank among the leading Australian causes of death is."""
+    return certainty.rank_certainty(top_causes(spark, folder), rate_components(spark, folder))
+
+
+def cause_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's causes of death in the finest groups of codes that hold one percent."""
+    return causes.cause_groups(select_death_files(read_table(spark, folder, DEATHS)))
+
+
+def cause_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Years in which a cause's share of deaths jumps to another level."""
+    return causes.series_breaks(select_death_files(read_table(spark, folder, DEATHS)))
+
+
 _COUNTRY_GROUP = ["Country", "country_name", "Year", "Sex", "age_group_category"]
 
 
