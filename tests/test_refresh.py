@@ -118,7 +118,8 @@ def test_jobs_over_the_tables_agree(spark, data_root, scratch):
     changes = q.refresh_published_rates(spark, folder, f"{scratch}/published")
     after = {tuple(r)[:4]: r["new_rate"] for r in changes.filter("change != 'removed'").collect()}
     assert after == _rates(published_rates(spark, f"{scratch}/published"))
-    q.rate_changes_by_archive(spark, folder, f"{scratch}/followed")
+    log = q.rate_changes_by_archive(spark, folder)
+    assert log.count() == q.rate_changes_by_archive(spark, folder, f"{scratch}/followed").count() > 0
     followed = _rates(published_rates(spark, f"{scratch}/followed"))
     assert followed.keys() == after.keys() and followed == pytest.approx(after, nan_ok=True)
 

@@ -438,7 +438,7 @@ def rate_changes_by_archive(spark: SparkSession, folder: str, target: str | None
     work = run_folder(spark, "rate_changes_by_archive")
     columns = ["path", "modificationTime", "content"]
     objects = read_table(spark, folder, ARCHIVES).select(columns).union(read_table(spark, folder, RELEASES).select(columns))
-    return arrivals.follow_archives(objects, work, target or f"{work}/published")
+    return arrivals.follow_archives(objects, f"{work}/state", target or f"{work}/published")
 
 
 def staged_file_report(spark: SparkSession, folder: str) -> DataFrame:
