@@ -32,7 +32,7 @@ class _AnchorParser(HTMLParser):
     """Collects the href of every ``a`` element in document order."""
 
     # The content of these elements is text, whatever it looks like.
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -43,6 +43,11 @@ class _AnchorParser(HTMLParser):
             return self.parse_bogus_comment(i)
         return super().parse_html_declaration(i)
 
+    def parse_comment(self, i, report=True):
+        """End of the comment at ``i``; '<!-->' is a whole one, and an open one reaches to the end of the page."""
+        end = _COMMENT.match(self.rawdata, i)
+        return end.end() if end else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         if tag != "a" or "href" not in dict(attrs):
             return
@@ -56,14 +61,15 @@ class _AnchorParser(HTMLParser):
 
 
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 _REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;?)(=?)")
 
 
 def _decoded(m: re.Match) -> str:
-    """A character reference in an attribute value. A name without its semicolon counts
-    only if it is a known name as a whole and no '=' follows, as in ``?a=1&copy=2``."""
+    """A character reference in an attribute value. A name counts only if all of it is known
+    and, without its semicolon, no '=' follows, as in ``?a=1&copy=2``."""
     name, equals = m.groups()
-    if not name.startswith("#") and not name.endswith(";") and (equals or name not in html5):
+    if not name.startswith("#") and (name not in html5 or equals and not name.endswith(";")):
         return m[0]
     return unescape(f"&{name}") + equals
 
@@ -105,13 +111,27 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return page_links(pages).select("page_id", "link_index", "href")
 
 
+def _path_from(base: str, path: str) -> str:
+    """``path`` as seen from the path ``base``, without '.' and '..'; empty segments stay."""
+    parts = (path if path.startswith("/") else f"{base[:base.rfind('/')]}/{path}").split("/")[1:]
+    segments: list[str] = []
+    for part in parts:
+        if part == "..":
+            segments[-1:] = []
+        elif part != ".":
+            segments.append(part)
+    return "/" + "/".join(segments + [""] * (parts[-1] in (".", "..")))
+
+
 def absolute_url(base: str | None, href: str | None) -> str | None:
     """``href`` resolved against ``base``, with a bare '?' or '#' at its end kept; None if it is no address."""
     if base is None or href is None:
         return None
     try:
         url = urljoin(base, href)
-        urlsplit(url)
+        whole, link, page = urlsplit(url), urlsplit(href), urlsplit(base)
+        if page.netloc and link.path and not link.scheme and not link.netloc:
+            url = whole._replace(path=_path_from(page.path, link.path)).geturl()
     except ValueError:
         return None
     end = re.search(r"[?#]*$", href.strip())[0]
