@@ -10,7 +10,7 @@ import pytest
 
 from tests.fixtures import death_row, frames, pop_row
 from vitalstats.functions.layout import AGE_BANDS
-from vitalstats.operators.causes import breaks, cause_groups, matter_most, series_breaks
+from vitalstats.operators.causes import breaks, bridge, cause_groups, matter_most, revision_bridge, series_breaks
 from vitalstats.operators.certainty import rank_certainty, rank_chances, smoothed_rates
 
 
@@ -131,3 +131,42 @@ def test_rank_certainty_does_not_depend_on_row_order(spark):
     again = spark.createDataFrame(rows[::-1], schema).repartition(5)
     assert found == sorted(map(tuple, rank_certainty(leading, again).collect()))
     assert found[-1] == (2011, "2", "kid", 1, "X", 1.0, 1.0) and len(found) == 3
+
+
+def test_bridge_recovers_planted_shares():
+    r = np.random.default_rng(8)
+    planted = np.array([[0.7, 0.3, 0, 0], [0, 0, 1, 0], [0, 0.5, 0, 0.5]])
+    old = r.integers(0, 5000, (40, 3)).astype(float)
+    old[:5, 0] = 0
+    new = r.poisson(old @ planted * 1.1).astype(float)
+    shares = bridge(old, new)
+    assert shares == pytest.approx(planted, abs=0.03)
+    assert shares.sum(1) == pytest.approx(1)
+
+
+def test_bridge_comes_close_to_the_best_likelihood():
+    r = np.random.default_rng(9)
+    old, new = r.integers(0, 9, (15, 6)) + 0.0, r.integers(0, 9, (15, 8)) + 0.0
+
+    def value(shares):
+        return (new * np.log(old / old.sum(1, keepdims=True) @ shares)).sum() / new.sum()
+
+    assert value(bridge(old, new)) > value(bridge(old, new, slack=1e-7)) - 0.001
+
+
+def test_revision_bridge_over_rows(spark):
+    rows = []
+    for country in ("1", "2"):
+        for sex in ("1", "2"):
+            n = {"1": 300, "2": 100}[country] + int(sex)
+            rows += [death_row("Morticd9", country, "1999", sex, c, "09B", Deaths5=m, Deaths9="-5") for c, m in (("B1", n), ("B2", 100))]
+            rows += [death_row("Morticd10_part1", country, "2000", sex, c, "104", Deaths5=m) for c, m in (("J10", n), ("K10", 100), ("AAA", 9))]
+    rows += [death_row("Morticd9", "3", "1999", Cause="B1", List="09B", Deaths5=5), death_row("Morticd9", "3", "2000", Cause="B1", List="09B", Deaths5=5),
+             death_row("Morticd10_part1", "3", "2000", Cause="X", Deaths5=5)]  # two lists in one year: no change between lists
+    from vitalstats.operators.reshape import select_death_files
+
+    found = revision_bridge(select_death_files(frames(spark, rows, [])[0])).collect()
+    shares = {(r["old_cause"], r["new_cause"]): r["share"] for r in found}
+    assert {(r["old_list"], r["new_list"]) for r in found} == {("09B", "104")}
+    assert shares["B1", "J10"] > 0.9 and shares["B2", "K10"] > 0.9 and ("B1", "X") not in shares
+    assert sum(v for (old, _), v in shares.items() if old == "B1") == pytest.approx(1)

@@ -74,6 +74,11 @@ def parse_count_sql(x: str) -> str:
             f"THEN try_cast({x} AS DOUBLE) END")
 
 
+def parse_positive_sql(x: str) -> str:
+    """SQL like ``parse_count_sql`` in which a negative count is null too."""
+    return f"CASE WHEN {parse_count_sql(x)} >= 0 THEN {parse_count_sql(x)} END"
+
+
 def year_sql(x: str) -> str:
     """SQL for ``year_as_int`` of the SQL expression ``x``."""
     return (f"CASE WHEN {x} RLIKE r'{YEAR_PATTERN}' "

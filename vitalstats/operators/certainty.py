@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstats.functions.expressions import format_cause, parse_count_sql, sum_skipping_nulls_sql
+from vitalstats.functions.expressions import format_cause, parse_positive_sql, sum_skipping_nulls_sql
 from vitalstats.functions.layout import EXCLUDED_CAUSES, RATE_MULTIPLIER, SLOT_LABELS
 from vitalstats.operators.rates import band_slots
 
@@ -20,12 +20,8 @@ _DRAWS_HELD = 500
 
 def _by_band(rows: DataFrame, by: list[str], prefix: str, name: str) -> DataFrame:
     """Sum of the slots of single ages per group and age band; negative counts are skipped, and no number is 0."""
-    def positive(slot: str) -> str:
-        value = parse_count_sql(f"{prefix}{slot}")
-        return f"CASE WHEN {value} >= 0 THEN {value} END"
-
     bands = band_slots(slots=SLOT_LABELS[1:])
-    sums = rows.groupBy(*by).agg(*[F.coalesce(F.sum(F.expr(sum_skipping_nulls_sql(list(map(positive, slots))))), F.lit(0.0)).alias(band)
+    sums = rows.groupBy(*by).agg(*[F.coalesce(F.sum(F.expr(sum_skipping_nulls_sql([parse_positive_sql(f'{prefix}{s}') for s in slots]))), F.lit(0.0)).alias(band)
                                    for band, slots in bands.items()])
     return sums.unpivot(by, list(bands), "age_group_category", name)
 

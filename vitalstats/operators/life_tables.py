@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstats.functions.expressions import format_cause, parse_count_sql
+from vitalstats.functions.expressions import format_cause, parse_count_sql, parse_positive_sql
 from vitalstats.functions.layout import EXCLUDED_CAUSES, RATE_MULTIPLIER, WIDE_JOIN_KEYS
 
 # Slot -> lowest age of its group. The last group has no upper end.
@@ -18,14 +18,10 @@ LEAST_YEARS = 10
 _FOUR_DIGITS = r"Year rlike r'^[0-9]{4}\z'"
 
 
-def _count(column: str, negatives: bool) -> str:
-    value = parse_count_sql(column)
-    return value if negatives else f"CASE WHEN {value} >= 0 THEN {value} END"
-
-
 def _sums(rows: DataFrame, by: list[str], prefix: str, name: str, negatives: bool) -> DataFrame:
     """Column ``name``: the sum of each slot of LOWEST_AGE, in order; null where it has no number."""
-    return rows.groupBy(*by).agg(F.array(*[F.expr(f"sum({_count(f'{prefix}{k}', negatives)})") for k in LOWEST_AGE]).alias(name))
+    read = parse_count_sql if negatives else parse_positive_sql
+    return rows.groupBy(*by).agg(F.array(*[F.expr(f"sum({read(f'{prefix}{k}')})") for k in LOWEST_AGE]).alias(name))
 
 
 def deaths_and_people(deaths: DataFrame, population: DataFrame, negatives: bool = False) -> DataFrame:

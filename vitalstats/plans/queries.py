@@ -284,6 +284,11 @@ def cause_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return causes.series_breaks(select_death_files(read_table(spark, folder, DEATHS)))
 
 
+def revision_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares in which deaths pass from the causes of one ICD revision to those of the next."""
+    return causes.revision_bridge(select_death_files(read_table(spark, folder, DEATHS)))
+
+
 _COUNTRY_GROUP = ["Country", "country_name", "Year", "Sex", "age_group_category"]
 
 
