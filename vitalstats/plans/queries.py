@@ -21,7 +21,7 @@ from vitalstats.functions.layout import (
     REVISION10_PARTS,
     SLOT_LABELS,
 )
-from vitalstats.operators import causes, certainty, comparisons, dashboard, life_tables, quality
+from vitalstats.operators import causes, certainty, comparisons, dashboard, fitting, life_tables, quality
 from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
@@ -284,6 +284,11 @@ def cause_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return causes.series_breaks(select_death_files(read_table(spark, folder, DEATHS)))
 
 
+def fitted_death_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Death counts by cause and age, adjusted until they agree with the reported totals."""
+    return fitting.fitted_counts(select_death_files(read_table(spark, folder, DEATHS)))
+
+
 def revision_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Shares in which deaths pass from the causes of one ICD revision to those of the next."""
     return causes.revision_bridge(select_death_files(read_table(spark, folder, DEATHS)))
