@@ -5,6 +5,7 @@ import gzip
 import itertools
 import math
 import re
+import time
 
 import numpy as np
 import pytest
@@ -111,3 +112,20 @@ def test_custom_tags_and_closed_drawings_hide_no_text():
     for tag in ("<svg-icon name=a></svg-icon>", "<svg/>", '<svg class="a>b" />', "<title-bar></title-bar>"):
         assert [b.text for b in blocks(f"<p>One</p>{tag}<p>Two</p><svg><path/>x</svg><p>Three")] == ["One", "Two", "Three"]
     assert blocks("<main>" + "<div>" * 20 + "x")[0].path == ("main", *["div"] * 20)
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("<p title=it's>Two</p><p>Three</p><p>That's four</p>", ["Two", "Three", "That's four"]),
+    ('<p>a <img alt="5" monitor"> b</p><p>c', ["a b", "c"]),
+    ('<p class="open>One</p><p>Two', ["One", "Two"]),
+    ("<p a = 'x>y' b==c/>One<!-->Two<!-- no --!>", ["OneTwo"]),
+    ("1 < 2 <3 > 0", ["1 < 2 <3 > 0"])])
+def test_odd_quotes_hide_no_text(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
+@pytest.mark.parametrize("part", ["<a b='", '<p c="', "<a b ", "<svg '", "<p =", "<a b = ", "<!-"])
+def test_broken_tags_take_no_squared_time(part):
+    start = time.process_time()
+    blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5

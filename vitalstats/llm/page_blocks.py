@@ -6,12 +6,15 @@ import html
 import re
 from typing import NamedTuple
 
+# Attributes one by one: a quote opens a value only right after '=', and one that is never closed is a letter
+# like any other. Nothing here is tried twice, so broken tags take no squared time.
+_ATTRIBUTES = r"""(?>[\s/]++|=?+[^\s/>=]++(?:\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+|=)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"""|<svg(?=[\s/])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*(?<=/)>"""
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>"""
-    r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr del".split())
