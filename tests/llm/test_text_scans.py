@@ -129,3 +129,10 @@ def test_broken_tags_take_no_squared_time(part):
     start = time.process_time()
     blocks(part * (1_000_000 // len(part)))
     assert time.process_time() - start < 5
+
+
+@pytest.mark.parametrize("part", ["x", "a/", "/H4sI", "-eJw", "secret", "%zz", "\\\\u12", "0123456789abcdef", "AKIA", "ab\n"])
+def test_long_runs_are_scanned_for_secrets_in_one_go(part):
+    start = time.process_time()
+    secret_scan.find_spans(part * (1_000_000 // len(part)) + " 100%25 \\u0041")
+    assert time.process_time() - start < 10

@@ -34,9 +34,10 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
                      re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-_PERCENT = re.compile(r"[!-~]*?%[0-9A-Fa-f]{2}[!-~]*")
+# Runs of visible characters that hold an escape; looked for from the start of a run only, so once.
+_PERCENT = re.compile(r"(?<![!-~])[!-~]*?%[0-9A-Fa-f]{2}[!-~]*")
 _ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_ESCAPED = re.compile(r"[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
+_ESCAPED = re.compile(r"(?<![!-~])[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 
@@ -102,10 +103,19 @@ def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
             first = after
 
 
+def _is_packed(head: str) -> bool:
+    """Whether base64 text may begin compressed data, told by its first bytes."""
+    try:
+        zlib.decompressobj(47).decompress(_bytes(head), 1)
+    except zlib.error:
+        return False
+    return True
+
+
 def _parts(piece: str) -> Iterator[str]:
     """What parts of ``piece`` after a '/', '-' or '_' decode to, as in a path that ends in base64."""
     for m in _PACKED_PART.finditer(piece):
-        if opened := _opened(piece[m.end():]):
+        if _is_packed(piece[m.end():m.end() + 256]) and (opened := _opened(piece[m.end():])):
             yield opened
     starts = [m.end() for m in re.finditer("[/_-]", piece) if len(piece) - m.end() >= 20]
     # Parts that start a multiple of four apart share their bytes: the first one after the last
