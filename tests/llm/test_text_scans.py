@@ -45,6 +45,14 @@ def test_numbers_side_by_side_are_all_found():
     assert [personal_data.redact_text(t, s) for t, s in zip(cases, found, strict=True)] == [*cases.values()]
 
 
+@pytest.mark.parametrize("part", ["(", "+", "(1", "+1(", "1 ", "1.1-", "a@"])
+def test_long_rows_of_signs_take_no_squared_time(part):
+    text = part * (1_000_000 // len(part))
+    start = time.process_time()
+    personal_data.candidates(text, [(s, e) for _, s, e in personal_data.base_spans(text)])
+    assert time.process_time() - start < 5
+
+
 def test_redaction_keeps_the_rest():
     assert personal_data.redact_text("to a@b.cd now", [("email", 3, 9)]) == "to [email] now"
     assert personal_data.redact_text("12345", [("x", 0, 3), ("y", 1, 4)]) == "[x]5"

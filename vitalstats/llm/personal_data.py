@@ -43,8 +43,9 @@ _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Digits and what may join them; every candidate lies in one such run.
-_RUN = re.compile(r"[+(]*[0-9][0-9 ().+-]{5,}[A-Za-z]?")
+# Digits and what may join them; every candidate lies in one such run. It starts with
+# all of the signs before its first digit, so that long rows of signs are read once.
+_RUN = re.compile(r"(?<![+(])[+(]*+[0-9][0-9 ().+-]{5,}[A-Za-z]?")
 # A candidate is never a part of digits joined by a point or hyphen.
 _FROM, _TO = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
 _NUMBER = re.compile(rf"{_FROM}\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,18}}{_TO}")
