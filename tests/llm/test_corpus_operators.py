@@ -40,17 +40,39 @@ def _shingles(text, n):
     return {tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1))} - {()}
 
 
-def test_near_duplicate_groups_equal_brute_force(docs, rows):
-    sets = {k: _shingles(t, 2) for k, t, *_ in rows}
+def _groups(texts, words):
+    """Smallest id of each text's group and the sizes of all sets, by comparing all pairs."""
+    sets = {k: _shingles(t, words) for k, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     group = {k: k for k in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
+
+
+def test_near_duplicate_groups_equal_brute_force(docs, rows):
     found = near_duplicates(docs, words=2).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
-        k: (len(sets[k]), group[k], group[k] == k) for k in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == _groups(
+        {k: t for k, t, *_ in rows}, 2)
+
+
+def test_copies_are_found_among_texts_that_share_a_passage(spark):
+    """Every text holds one passage; some are also edited copies, in chains that drift away from the first."""
+    r = np.random.default_rng(4)
+    fresh = lambda n: [f"v{k}" for k in r.integers(0, 10**6, n)]
+    passage, texts = fresh(60), []
+    for k in range(60):
+        own = fresh(int(r.integers(20, 160)))
+        for _ in range(k % 4 + 1):
+            texts.append(" ".join(passage + own))
+            at = int(r.integers(0, len(own) - 8))
+            own = own[:at] + fresh(8) + own[at + 8:]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = near_duplicates(df, words=2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == _groups(
+        dict(enumerate(texts)), 2)
 
 
 def test_rows_that_share_an_id_are_told_apart(spark):

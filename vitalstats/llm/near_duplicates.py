@@ -14,7 +14,12 @@ writing out all pairs of a large group:
 1. Each key names the one of its sets with the most company over all keys as its
    centre, which in a group of edited copies is the least edited one. Every other
    set is compared with the centre only. Confirmed links form components.
-2. A set that is not in the component of its centre may still be linked with another
+2. Sets that are far from their centre mostly share a passage with it, as many documents
+   may, and are no copies of anything. Distances (1 - similarity) obey the triangle
+   inequality, so a set below 60 % can only be linked with sets below 80 %. These alone get
+   a second, longer signature of 17 chunks of 7 places (all pairs up to distance 33 of
+   119), whose keys a shared passage rarely meets, and are compared with new centres.
+3. A set that is not in the component of its centre may still be linked with another
    set of that centre. Two such sets are alike only if they differ from the centre in
    largely the same shingles. A join on those shingles, rarest first, finds the pairs
    that can share enough of them; only these are compared, and no link is lost.
@@ -37,20 +42,21 @@ from vitalstats.llm.components import components
 from vitalstats.llm.frames import stored
 from vitalstats.llm.shingles import mixed, shingle_sets
 
-CHUNKS, PLACES = 8, 4
-_FACTORS = np.random.default_rng(3).integers(1, 1 << 62, (CHUNKS * PLACES, 1), dtype=np.uint64) * 2 + 1
+# Chunks of a signature and places in each: for all sets, and for those far from their centre.
+SHORT, LONG = (8, 4), (17, 7)
+# Shingles hashed at a time, so that a very long text needs little memory.
+BLOCK = 4096
+_FACTORS = np.random.default_rng(3).integers(1, 1 << 62, (LONG[0] * LONG[1], 1), dtype=np.uint64) * 2 + 1
 
 
-def signature_keys(shingles: np.ndarray) -> np.ndarray:
+def signature_keys(shingles: np.ndarray, chunks: int, places: int) -> np.ndarray:
     """The keys of a set: for each chunk of its signature and each place in it, the other places."""
-    signature = mixed(shingles[None, :] * _FACTORS).min(axis=1) & np.uint64(0xFFFF)
-    chunks = signature.reshape(CHUNKS, PLACES)
-    keys = np.empty((CHUNKS, PLACES), np.uint64)
-    for left_out in range(PLACES):
-        a, b, c = np.delete(chunks, left_out, axis=1).T
-        number = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(PLACES) + np.uint64(left_out)
-        keys[:, left_out] = number << np.uint64(48) | a << np.uint64(32) | b << np.uint64(16) | c
-    return keys.ravel()
+    factors = _FACTORS[:chunks * places]
+    least = np.min([mixed(shingles[None, at:at + BLOCK] * factors).min(axis=1)
+                    for at in range(0, len(shingles), BLOCK)], axis=0)
+    parts = (least & np.uint64(0xFFFF)).reshape(chunks, places) * _FACTORS[:places, 0]
+    others = parts.sum(axis=1, keepdims=True) - parts
+    return mixed(others.ravel() + np.arange(1, chunks * places + 1, dtype=np.uint64) * _FACTORS[places, 0])
 
 
 def _content(shingles: np.ndarray) -> bytes:
@@ -64,7 +70,7 @@ def _profiles(words: int):
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 contents.append(_content(s) if len(s) else None)
-                keys.append(signature_keys(s).view(np.int64) if len(s) else None)
+                keys.append(signature_keys(s, *SHORT).view(np.int64) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "content", "keys"])
@@ -82,6 +88,27 @@ def _sets(words: int):
     return collect
 
 
+def _long_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [signature_keys(s.values.to_numpy().view(np.uint64), *LONG).view(np.int64) for s in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["node", "keys"])
+
+
+def _with_centres(keyed: DataFrame) -> DataFrame:
+    """(node, centre) for every set and every key in ``keyed`` (node, key) that it shares with others."""
+    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
+    keyed = stored(keyed.join(shared_keys, "key"), "near-duplicates")
+    company = keyed.groupBy("node").agg(F.sum("sets").alias("company"))
+    centres = keyed.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
+    return stored(keyed.join(centres, "key").select("node", "centre").distinct(), "near-duplicates")
+
+
+def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set beside its centres: a (the centre), b, and the sizes of what they share and of their union."""
+    pairs = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    return stored(_compared(pairs, sets), "near-duplicates")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the similarity of their full sets."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -144,28 +171,28 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         _profiles(words), f"id {kind}, n_shingles long, content binary, keys array<long>"), "near-duplicates")
 
     linkable = found.filter("content is not null and id is not null")
-    nodes = linkable.groupBy(F.col("content").alias("node")).agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
-    keyed = stored(nodes, "near-duplicates").select("node", "first_id", "size", F.explode("keys").alias("key"))
-    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
-    keyed = stored(keyed.join(shared_keys, "key"), "near-duplicates")
-    company = keyed.groupBy("node").agg(F.sum("sets").alias("company"))
-    centres = keyed.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
-    members = stored(keyed.drop("sets").join(centres, "key"), "near-duplicates")
-
-    wanted = members.select(F.col("first_id").alias("id")).distinct()
+    nodes = stored(linkable.groupBy(F.col("content").alias("node")).agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")),
+        "near-duplicates")
+    members = _with_centres(nodes.select("node", F.explode("keys").alias("key")))
+    wanted = nodes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("id")).distinct()
     sets = source.join(wanted, "id").select("text").mapInArrow(_sets(words), "node binary, shingles array<long>")
     sets = stored(sets.filter(F.size("shingles") > 0), "near-duplicates")
+    stars = _stars(members, sets)
 
     alike = 100 * F.col("shared") >= percent * F.col("union")
-    stars = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stored(_compared(stars, sets), "near-duplicates")
-    groups = stored(components(stars.filter(alike)), "near-duplicates")
+    far = 100 * F.col("shared") < (2 * percent - 100) * F.col("union")
+    unlike = stars.filter(~alike)
+    loose = unlike.groupBy("a").agg(F.count("*").alias("sets"), F.max(far).alias("any")).filter("sets > 1 and any")
+    again = unlike.join(loose.select("a"), "a").select(F.col("b").alias("node")).distinct()
+    keys = sets.join(again, "node").select("node", "shingles").mapInArrow(_long_keys, "node binary, keys array<long>")
+    more_stars = _stars(_with_centres(stored(keys, "near-duplicates").select("node", F.explode("keys").alias("key"))), sets)
+    stars = stars.filter(~far).union(more_stars).distinct()
+    groups = stored(components(stars.filter(alike).select("a", "b")), "near-duplicates")
 
-    inside = stars.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.col("shared").alias("inside"))
     named = groups.select("node", F.col("component").alias("group"))
-    placed = (members.filter("node != centre").select("centre", "node", "size").distinct()
-              .join(inside, ["centre", "node"]).join(named, "node", "left")
+    placed = (stars.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.col("shared").alias("inside"))
+              .join(nodes.select("node", "size"), "node").join(named, "node", "left")
               .join(named.select(F.col("node").alias("centre"), F.col("group").alias("centre_group")), "centre", "left")
               .withColumn("group", F.coalesce("group", "node"))
               .withColumn("apart", F.col("group") != F.coalesce("centre_group", "centre")).drop("centre_group"))
