@@ -95,22 +95,23 @@ def _long_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_centres(keyed: DataFrame) -> DataFrame:
-    """(node, centre) for every set and every key in ``keyed`` (node, key) that it shares with others."""
+    """Pairs of a centre (a) and another set (b) that share a key in ``keyed`` (node, key)."""
     shared_keys = keyed.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
     keyed = stored(keyed.join(shared_keys, "key"), "near-duplicates")
     company = keyed.groupBy("node").agg(F.sum("sets").alias("company"))
     centres = keyed.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
-    return stored(keyed.join(centres, "key").select("node", "centre").distinct(), "near-duplicates")
+    return stored(keyed.join(centres, "key").filter("node != centre").select(
+        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "near-duplicates")
 
 
-def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set beside its centres: a (the centre), b, and the sizes of what they share and of their union."""
-    pairs = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    return stored(_compared(pairs, sets), "near-duplicates")
+def _named(sets: DataFrame, pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """The ``sets`` that ``pairs`` names in two columns: few, so all others are left out before a shuffle."""
+    return sets.join(pairs.select(F.col(one).alias("node")).union(pairs.select(other)), "node", "left_semi")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the similarity of their full sets."""
+    sets = _named(sets, pairs, "a", "b")
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -127,6 +128,7 @@ def _possible_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFra
     shingles, so their sizes and edits tell how many they must share.
     """
     near, far = 100 + percent, 100 - percent
+    sets = _named(sets, placed, "centre", "node")
     own = sets.select("node", "shingles")
     of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("known"))
     edits = stored(placed.join(own, "node").join(of_centre, "centre").select(
@@ -174,20 +176,28 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     nodes = stored(linkable.groupBy(F.col("content").alias("node")).agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")),
         "near-duplicates")
-    members = _with_centres(nodes.select("node", F.explode("keys").alias("key")))
-    wanted = nodes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("id")).distinct()
+    pairs = _with_centres(nodes.select("node", F.explode("keys").alias("key")))
+    met = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = nodes.join(met, "node").select(F.col("first_id").alias("id")).distinct()
     sets = source.join(wanted, "id").select("text").mapInArrow(_sets(words), "node binary, shingles array<long>")
     sets = stored(sets.filter(F.size("shingles") > 0), "near-duplicates")
-    stars = _stars(members, sets)
 
     alike = 100 * F.col("shared") >= percent * F.col("union")
     far = 100 * F.col("shared") < (2 * percent - 100) * F.col("union")
-    unlike = stars.filter(~alike)
-    loose = unlike.groupBy("a").agg(F.count("*").alias("sets"), F.max(far).alias("any")).filter("sets > 1 and any")
+    # The smaller set's size over the larger one's is the most that two sets can be alike:
+    # many pairs are far by their sizes alone and need no comparison.
+    sizes = nodes.select("node", "size")
+    most = {"shared": F.least("a_size", "b_size"), "union": F.greatest("a_size", "b_size")}
+    pairs = stored(pairs.join(sizes.toDF("a", "a_size"), "a").join(sizes.toDF("b", "b_size"), "b")
+                   .select("a", "b", *[c.alias(name) for name, c in most.items()])
+                   .select("a", "b", far.alias("far")), "near-duplicates")
+    stars = stored(_compared(pairs.filter("not far").select("a", "b"), sets), "near-duplicates")
+    unlike = stars.filter(~alike).select("a", "b", far.alias("far")).union(pairs.filter("far"))
+    loose = unlike.groupBy("a").agg(F.count("*").alias("sets"), F.max("far").alias("any")).filter("sets > 1 and any")
     again = unlike.join(loose.select("a"), "a").select(F.col("b").alias("node")).distinct()
     keys = sets.join(again, "node").select("node", "shingles").mapInArrow(_long_keys, "node binary, keys array<long>")
-    more_stars = _stars(_with_centres(stored(keys, "near-duplicates").select("node", F.explode("keys").alias("key"))), sets)
-    stars = stars.filter(~far).union(more_stars).distinct()
+    more = _with_centres(stored(keys, "near-duplicates").select("node", F.explode("keys").alias("key")))
+    stars = stars.filter(~far).union(stored(_compared(more, sets), "near-duplicates")).distinct()
     groups = stored(components(stars.filter(alike).select("a", "b")), "near-duplicates")
 
     named = groups.select("node", F.col("component").alias("group"))
