@@ -170,3 +170,14 @@ def test_revision_bridge_over_rows(spark):
     assert {(r["old_list"], r["new_list"]) for r in found} == {("09B", "104")}
     assert shares["B1", "J10"] > 0.9 and shares["B2", "K10"] > 0.9 and ("B1", "X") not in shares
     assert sum(v for (old, _), v in shares.items() if old == "B1") == pytest.approx(1)
+
+
+def test_revision_bridge_sends_no_death_counts_to_every_task(spark):
+    from vitalstats.operators.reshape import select_death_files
+
+    deaths = select_death_files(frames(spark, [death_row(Deaths5=1)], [])[0])
+    lines = revision_bridge(deaths)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    sent = [line for i, line in enumerate(lines) if "BroadcastExchange" in line
+            for j in range(i, len(lines)) if min(depth[i + 1:j + 1], default=99) > depth[i] for line in [lines[j]]]
+    assert sent and not any("sum(" in line for line in sent)
