@@ -57,3 +57,9 @@ def test_given_rows_meet_their_totals(spark, data_root):
             assert n == pytest.approx(sum(int(c or 0) for c in cells), rel=1e-3, abs=0.5)
             checked += 1
     assert checked
+
+
+def test_units_are_not_gathered_in_lists(spark):
+    rows = [death_row(Cause="AAA", Deaths1=3, Deaths2=3), death_row(Cause="I64", Deaths1=3, Deaths2=3)]
+    plan = fitted_counts(frames(spark, rows, [])[0])._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "collect_list" not in plan

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstats.functions.expressions import parse_positive_sql, sql_text
+from vitalstats.functions.expressions import parse_positive_sql
 from vitalstats.functions.layout import EXCLUDED_CAUSES
 
 UNIT = ["Country", "Admin1", "SubDiv", "Year", "List", "Sex"]
 AGES = range(2, 27)
 CLOSE = 1e-6  # share of a total that may be missed
+FOLD = 20  # rounds after which the factors are multiplied into the table, before they grow too large or small
 
 
 def fit(counts: np.ndarray, causes: np.ndarray, ages: np.ndarray, rounds: int = 2_000) -> tuple[np.ndarray, bool]:
@@ -24,20 +26,47 @@ def fit(counts: np.ndarray, causes: np.ndarray, ages: np.ndarray, rounds: int =
     """
     fitted = counts.astype(float)
     causes = causes * (ages.sum() / causes.sum()) if causes.sum() > 0 else causes * 0.0
+    some = fitted.any(axis=1)  # causes without a death stay as they are
+    table, wanted = fitted[some], causes[some]
+    limit = CLOSE * max(ages.sum(), 1)
+    possible = max(causes[~some], default=0) <= limit
 
     def ratio(wanted: np.ndarray, present: np.ndarray) -> np.ndarray:
         return np.divide(wanted, present, out=np.zeros_like(wanted, dtype=float), where=present > 0)
 
-    def missed() -> float:
-        return max(np.abs(fitted.sum(1) - causes).max(), np.abs(fitted.sum(0) - ages).max())
+    by_row, by_column = np.ones(len(table)), np.ones(len(ages))
+    by_age = table.sum(0)
+    for done in range(rounds + 1):
+        by_cause = by_row * (table @ by_column)
+        agrees = possible and max(np.abs(by_cause - wanted).max(initial=0), np.abs(by_age - ages).max()) <= limit
+        if agrees or done == rounds:
+            break
+        by_row *= ratio(wanted, by_cause)
+        sums = by_row @ table
+        by_column *= ratio(ages, by_column * sums)
+        by_age = by_column * sums
+        if done % FOLD == FOLD - 1:
+            table *= by_row[:, None] * by_column
+            by_row[:], by_column[:] = 1, 1
+    fitted[some] = table * by_row[:, None] * by_column
+    return fitted, bool(agrees)
 
-    limit = CLOSE * max(ages.sum(), 1)
-    for _ in range(rounds):
-        if missed() <= limit:
-            return fitted, True
-        fitted *= ratio(causes, fitted.sum(1))[:, None]
-        fitted *= ratio(ages, fitted.sum(0))
-    return fitted, missed() <= limit
+
+def _fit_unit(rows: pa.Table) -> pa.Table:
+    """One unit's causes with their deaths by age, counted and fitted; none without totals by age."""
+    rows = rows.sort_by("Cause")
+    is_total = pc.is_in(rows["Cause"], pa.array(EXCLUDED_CAUSES))
+    causes = rows.filter(pc.invert(is_total))
+    counts, totals = (pc.list_flatten(part["n"]).to_numpy().reshape(-1, 1 + len(AGES)) for part in (causes, rows.filter(is_total)))
+    if not len(totals) or not len(counts):
+        causes, counts, fitted, agrees = causes.slice(0, 0), counts[:0], counts[:0, 1:], False
+    else:
+        fitted, agrees = fit(counts[:, 1:], counts[:, 0], totals[0, 1:])
+    offsets = np.arange(len(counts) + 1, dtype=np.int32) * len(AGES)
+    out = causes.drop_columns("n")
+    for name, table in (("deaths", counts[:, 1:]), ("fitted", fitted)):
+        out = out.append_column(name, pa.ListArray.from_arrays(offsets, table.ravel()))
+    return out.append_column("agrees", pa.array(np.full(len(counts), agrees)))
 
 
 def fitted_counts(deaths: DataFrame) -> DataFrame:
@@ -50,21 +79,12 @@ def fitted_counts(deaths: DataFrame) -> DataFrame:
     """
     slots = F.array(*[F.coalesce(F.expr(f"sum({parse_positive_sql(f'Deaths{k}')})"), F.lit(0.0)) for k in (1, *AGES)])
     rows = deaths.filter("Cause is not null").groupBy(*UNIT, "Cause").agg(slots.alias("n"))
-    total = ", ".join(map(sql_text, EXCLUDED_CAUSES))
-    # A unit has as many entries as its list has codes.
-    units = rows.groupBy(*UNIT).agg(F.sort_array(F.collect_list(F.struct("Cause", "n"))).alias("rows")).select(
-        *UNIT, F.expr(f"get(filter(rows, r -> r.Cause in ({total})), 0).n").alias("ages"),
-        F.expr(f"filter(rows, r -> r.Cause not in ({total}))").alias("causes")).filter("ages is not null and size(causes) > 0")
-
-    @F.arrow_udf("array<struct<Cause: string, age_group: string, deaths: double, fitted_deaths: double, agrees: boolean>>")
-    def fitted(ages: pa.Array, causes: pa.Array) -> pa.Array:
-        out = []
-        for total, rows in zip(ages.to_pylist(), causes.to_pylist()):
-            n = np.array([r["n"] for r in rows])
-            table, agrees = fit(n[:, 1:], n[:, 0], np.array(total[1:]))
-            out.append([{"Cause": r["Cause"], "age_group": str(k), "deaths": float(a), "fitted_deaths": float(b), "agrees": agrees}
-                        for r, counted, found in zip(rows, n[:, 1:], table) for k, a, b in zip(AGES, counted, found)])
-        return pa.array(out, pa.list_(pa.struct([("Cause", pa.string()), ("age_group", pa.string()), ("deaths", pa.float64()),
-                                                 ("fitted_deaths", pa.float64()), ("agrees", pa.bool_())])))
-
-    return units.select(*UNIT, F.inline(fitted("ages", "causes")))
+    counts = "array<double>"
+    schema = ", ".join([*(f"{c} {kind}" for c, kind in rows.drop("n").dtypes), f"deaths {counts}", f"fitted {counts}", "agrees boolean"])
+    # One unit is in memory at a time; it has as many rows as its list has codes. The number of partitions is given
+    # because the time a unit takes does not show in the size of its rows, by which Spark would merge them.
+    partitions = int(deaths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables = rows.repartition(partitions, *UNIT).groupBy(*UNIT).applyInArrow(_fit_unit, schema)
+    cells = F.arrays_zip(F.array(*[F.lit(str(k)) for k in AGES]).alias("age_group"), "deaths", F.col("fitted").alias("fitted_deaths"))
+    return (tables.select(*UNIT, "Cause", "agrees", F.inline(cells))
+            .select(*UNIT, "Cause", "age_group", "deaths", "fitted_deaths", "agrees"))
