@@ -115,3 +115,8 @@ def test_salted_join_spreads_a_hot_key(spark):
             spark.conf.set(k, v)
     assert len(hot) >= 4
     assert max(r["count"] for r in hot) < 3000 / 2
+
+
+def test_long_rows_come_from_arrays_of_slots(tables):
+    plan = _plan(prepare_mortality(*tables, selection=None))
+    assert "Generate" in plan and "Expand" not in plan
