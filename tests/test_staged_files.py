@@ -10,7 +10,7 @@ from vitalstats.plans.archives import archives_to_rates, prepare_from_staged
 from vitalstats.plans.prepare import prepare_mortality, run_prepare
 from vitalstats.sources.csv_files import load_death_files, read_death_files
 from tests.archive_fixtures import make_zip, write_objects
-from tests.fixtures import DEATH_COLUMNS, POP_COLUMNS
+from tests.fixtures import DEATH_COLUMNS, POP_COLUMNS, death_row, frames as made_frames, pop_row
 from tests.test_golden import DEATHS, POPULATION
 
 
@@ -202,3 +202,14 @@ def test_table_preparation_fails_without_a_required_file(spark, data_root, scrat
                    os.path.join(folder, "mort_deaths.parquet"))
     with pytest.raises(ValueError, match="Morticd8"):
         queries.prepare_mortality(spark, folder)
+
+
+def test_prepared_files_come_from_a_shuffle_of_death_rows_only(spark, scratch):
+    deaths = [death_row(Cause=c, Deaths1=n) for n, c in enumerate(("A001", "A002", "A003"))]
+    tables = made_frames(spark, deaths, [pop_row(Pop1=n) for n in range(50)])
+    prepared = prepare_mortality(*tables, parts=4)
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, prepared.collect()), key=repr) == sorted(map(tuple, prepare_mortality(*tables).collect()), key=repr)
+    run_prepare(prepared, f"{scratch}/prepared", files=None)
+    assert len([f for f in os.listdir(f"{scratch}/prepared") if f.endswith(".parquet")]) == 4
+    assert plan.index("BroadcastHashJoin") < plan.index("RoundRobinPartitioning(4)") and plan.count("RoundRobinPartitioning") == 1

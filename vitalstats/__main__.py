@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
 
         tables = read_mortality(spark, args.input)
         require_input_files(*tables)
-        run_prepare(prepare_mortality(*tables), args.output, files=args.files)
+        run_prepare(prepare_mortality(*tables, parts=args.files), args.output, files=None)
     elif args.command == "aggregate":
         from vitalstats.plans.aggregate import run_aggregate
 

@@ -97,5 +97,5 @@ def archives_to_rates(objects: DataFrame, work: str, target: str | None = None,
     spark = objects.sparkSession
     result = unzip_archives(objects, work)
     prepared = prepared or f"{work}/australia_data"
-    prepare_job.run_prepare(prepare_from_staged(spark, result.staged), prepared, files=4)
+    prepare_job.run_prepare(prepare_from_staged(spark, result.staged, parts=4), prepared, files=None)
     return aggregate_job.run_aggregate(spark, prepared, target or f"{work}/published")

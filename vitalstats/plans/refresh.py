@@ -67,7 +67,7 @@ def refresh_rates(objects: DataFrame, work: str, prepared: str, target: str) ->
     spark = objects.sparkSession
     result = unzip_archives(objects, work)
     write_parquet(file_report(spark, result.staged, result.winners), f"{work}/file_report", files=1)
-    prepare_job.run_prepare(prepare_from_staged(spark, result.staged, parts_by_name=True), prepared)
+    prepare_job.run_prepare(prepare_from_staged(spark, result.staged, parts_by_name=True, parts=4), prepared, files=None)
     write_parquet(aggregate_job.aggregate_mortality(read_prepared(spark, prepared)), f"{work}/rates")
     rates = spark.read.parquet(f"{work}/rates")
     write_parquet(rate_changes(published_rates(spark, target), rates), f"{work}/changes")

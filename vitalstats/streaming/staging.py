@@ -203,8 +203,8 @@ class RatesRefresh:
         if missing_inputs(spark, stager.staged):
             return
         try:
-            prepared = prepare_from_staged(spark, stager.staged, self.selection)
-            prepare_job.run_prepare(prepared, self.prepared, files=4)
+            prepared = prepare_from_staged(spark, stager.staged, self.selection, parts=4)
+            prepare_job.run_prepare(prepared, self.prepared, files=None)
             aggregate_job.run_aggregate(spark, self.prepared, self.target)
         except (AnalysisException, ValueError) as error:
             self._record(str(error))
