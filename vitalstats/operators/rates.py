@@ -8,8 +8,8 @@ Two routes lead to the same numbers:
   rows. Summing the pairs of a key in which m death rows meet n population
   rows gives n * (sum of deaths) and m * (sum of population), so population
   is first summed per Country, Year and Sex (a small table that is
-  broadcast), every wide death row picks up its key's sums, and the 26
-  slots are folded into one row per age band before the only shuffle, a
+  broadcast), the 26 slots of every wide death row are folded into its sums
+  per age band, and it picks up its key's sums before the only shuffle, a
   partially aggregated group-by. Repeated and sub-national rows therefore
   cost m + n rows instead of m * n, and a hot key is combined map-side.
 
@@ -131,6 +131,7 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
                 collapse: bool = False,
                 exclude: Sequence[str] = EXCLUDED_CAUSES,
                 year_as_number: bool = False,
+                per_key: bool = False,
                 **join_options) -> DataFrame:
     """Death and population totals per wide death row and age band.
 
@@ -147,38 +148,42 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     With ``year_as_number`` the result's Year is the integer the text
     writes (``year_as_int``), converted once per wide row after the join
     that compares the exact text.
+    With ``per_key`` the totals are summed to one row per combination of the
+    result's keys, all bands of a cause in one row of the shuffle.
     """
-    d = deaths.selectExpr(
-        "Country", "Year", "Sex", "Cause",
-        *[f"{parse_count_sql(quote(c))} AS __d{i}" for i, c in enumerate(DEATH_SLOTS, 1)])
+    index = {label: i for i, label in enumerate(SLOT_LABELS, 1)}
+    groups = band_slots(bands, default_band)
+
+    def band_sums(side: str, columns: Sequence[str]) -> list[str]:
+        """Each row's sums per band, so that only these are joined, shuffled and summed further."""
+        return [f"{sum_skipping_nulls_sql([parse_count_sql(quote(columns[index[s] - 1])) for s in members])} AS __{side}{k}"
+                for k, members in enumerate(groups.values())]
+
+    def summed(side: str) -> list[Column]:
+        return [F.sum(f"__{side}{k}").alias(f"__{side}{k}") for k in range(len(groups))]
+
+    d = deaths.selectExpr("Country", "Year", "Sex", "Cause", *band_sums("d", DEATH_SLOTS))
     if collapse:
-        d = d.groupBy("Country", "Year", "Sex", "Cause").agg(
-            *[F.sum(f"__d{i}").alias(f"__d{i}") for i in range(1, 27)])
+        d = d.groupBy("Country", "Year", "Sex", "Cause").agg(*summed("d"))
     d = d.withColumn("Cause_code", format_cause("Cause"))
     d = d.where(F.col("Cause_code").isNotNull() & ~F.col("Cause_code").isin(list(exclude)))
 
     multiplicity = F.lit(1).cast("bigint") if collapse else F.count(F.lit(1))
-    p = population.selectExpr(
-        *WIDE_JOIN_KEYS,
-        *[f"{parse_count_sql(quote(c))} AS __p{i}" for i, c in enumerate(POP_SLOTS, 1)])
-    p = p.groupBy(*WIDE_JOIN_KEYS).agg(
-        multiplicity.alias("__n"), *[F.sum(f"__p{i}").alias(f"__p{i}") for i in range(1, 27)])
+    p = population.selectExpr(*WIDE_JOIN_KEYS, *band_sums("p", POP_SLOTS))
+    p = p.groupBy(*WIDE_JOIN_KEYS).agg(multiplicity.alias("__n"), *summed("p"))
 
     joined = join_country(d, countries, **join_options)
     joined = join_small_side(joined, p, WIDE_JOIN_KEYS, "inner", **join_options)
 
-    index = {label: i for i, label in enumerate(SLOT_LABELS, 1)}
-    groups = band_slots(bands, default_band)
     ids = ["Country", "country_name", "Year", "Sex", "Cause_code"]
-    per_band = []
-    for label, members in groups.items():
-        dsum = sum_skipping_nulls_sql([f"__d{index[s]} * __n" for s in members])
-        psum = sum_skipping_nulls_sql([f"__p{index[s]}" for s in members])
-        per_band.append(f"named_struct('deaths', {dsum}, 'population', {psum}) AS {quote(label)}")
     id_exprs = [year_sql("Year") + " AS Year" if c == "Year" and year_as_number else c
                 for c in ids]
-    long = joined.selectExpr(*id_exprs, *per_band).unpivot(
-        ids, list(groups), "age_group_category", "__t")
+    bands_of = range(len(groups))
+    joined = joined.selectExpr(*id_exprs, *[f"__d{k} * __n AS __d{k}" for k in bands_of], *[f"__p{k}" for k in bands_of])
+    if per_key:
+        joined = joined.groupBy(*ids).agg(*summed("d"), *summed("p"))
+    per_band = [f"named_struct('deaths', __d{k}, 'population', __p{k}) AS {quote(label)}" for k, label in enumerate(groups)]
+    long = joined.selectExpr(*ids, *per_band).unpivot(ids, list(groups), "age_group_category", "__t")
     return long.selectExpr(*ids, "age_group_category", "__t.deaths AS deaths",
                            "__t.population AS population")
 
