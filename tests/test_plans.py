@@ -120,3 +120,16 @@ def test_salted_join_spreads_a_hot_key(spark):
 def test_long_rows_come_from_arrays_of_slots(tables):
     plan = _plan(prepare_mortality(*tables, selection=None))
     assert "Generate" in plan and "Expand" not in plan
+
+
+@pytest.mark.parametrize("collapse", [False, True])
+def test_totals_per_key_are_summed_before_bands_become_rows(tables, collapse):
+    from vitalstats.functions.layout import COUNTRY_RATE_KEYS
+    from vitalstats.operators.rates import death_rates
+
+    deaths, population, countries = tables
+    d = select_death_files(deaths)
+    totals = band_totals(d, population, countries, collapse=collapse, year_as_number=True, per_key=True)
+    plain = death_rates(band_totals(d, population, countries, collapse=collapse, year_as_number=True), COUNTRY_RATE_KEYS)
+    columns = [*COUNTRY_RATE_KEYS, "deaths", "population"]
+    assert sorted(map(tuple, totals.select(columns).collect()), key=repr) == sorted(map(tuple, plain.select(columns).collect()), key=repr)

@@ -26,6 +26,7 @@ from vitalstats.operators.rates import (
     band_totals,
     conform_schema,
     death_rates,
+    rate,
     sort_rates,
 )
 from vitalstats.operators.reshape import (
@@ -151,7 +152,7 @@ def _australian_totals(spark: SparkSession, folder: str, bands=AGE_BANDS,
 def _all_country_totals(spark: SparkSession, folder: str, collapse: bool = False) -> DataFrame:
     deaths, population, countries = read_mortality(spark, folder)
     return band_totals(select_death_files(deaths), population, countries, collapse=collapse,
-                       year_as_number=True)
+                       year_as_number=True, per_key=True)
 
 
 def australian_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +208,8 @@ def death_rate_collapsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _country_rates(spark: SparkSession, folder: str, collapse: bool = False) -> DataFrame:
-    rates = death_rates(_all_country_totals(spark, folder, collapse), COUNTRY_RATE_KEYS)
-    return rates.select(*COUNTRY_RATE_KEYS,
-                        F.col("death_percentage").cast("float").alias("death_percentage"))
+    totals = _all_country_totals(spark, folder, collapse)
+    return totals.select(*COUNTRY_RATE_KEYS, rate().cast("float").alias("death_percentage"))
 
 
 def death_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
