@@ -133,3 +133,14 @@ def test_totals_per_key_are_summed_before_bands_become_rows(tables, collapse):
     plain = death_rates(band_totals(d, population, countries, collapse=collapse, year_as_number=True), COUNTRY_RATE_KEYS)
     columns = [*COUNTRY_RATE_KEYS, "deaths", "population"]
     assert sorted(map(tuple, totals.select(columns).collect()), key=repr) == sorted(map(tuple, plain.select(columns).collect()), key=repr)
+
+
+def test_repeated_keys_group_digests_not_rows(spark):
+    from tests.fixtures import death_row, frames
+    from vitalstats.operators.quality import repeated_death_keys
+
+    rows = [death_row(Deaths1=1), death_row(Deaths1=1), death_row(Deaths1=""), death_row(), death_row(Cause="B1")]
+    found = repeated_death_keys(frames(spark, rows, [])[0])
+    plan = _plan(found)
+    assert [(r["Cause"], r["rows"], r["versions"]) for r in found.collect()] == [("A009", 4, 3)]
+    assert not any("Aggregate" in line and "Deaths26" in line for line in plan.splitlines())
