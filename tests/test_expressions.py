@@ -7,6 +7,7 @@ from vitalstats.functions.expressions import (
     format_cause,
     is_plain_count,
     parse_count,
+    parse_counts_sql,
     revision_of,
     sum_skipping_nulls,
     year_as_int,
@@ -74,3 +75,10 @@ def test_name_and_column_forms_agree(spark):
         by_name = [r[0] for r in df.select(fn("x")).collect()]
         by_column = [r[0] for r in df.select(fn(F.col("x"))).collect()]
         assert by_name == by_column
+
+
+def test_counts_of_a_row_read_like_single_counts(spark):
+    cells = ["3", "", None, " 3", "3.0", "1e3", "-2", "..", "1,204", "NaN", "3d", "3\n", "\x013", "٣", "12345678901234567890"]
+    rows = spark.createDataFrame([(a, b) for a in cells for b in cells], "a string, b string")
+    read = rows.select(F.expr(parse_counts_sql(["a", "b"])).alias("both"), parse_count("a").alias("a"), parse_count("b").alias("b"))
+    assert all(r.both == [r.a, r.b] for r in read.collect())

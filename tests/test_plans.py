@@ -3,6 +3,7 @@ shuffled fallback of the joins giving the same rows."""
 
 import pytest
 
+from vitalstats.functions.layout import DEATH_SLOTS, POP_SLOTS
 from vitalstats.operators.joins import join_population
 from vitalstats.operators.rates import band_totals
 from vitalstats.operators.reshape import select_death_files
@@ -144,3 +145,27 @@ def test_repeated_keys_group_digests_not_rows(spark):
     plan = _plan(found)
     assert [(r["Cause"], r["rows"], r["versions"]) for r in found.collect()] == [("A009", 4, 3)]
     assert not any("Aggregate" in line and "Deaths26" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("collapse", [False, True])
+def test_generated_code_of_the_totals_is_short_enough_to_be_compiled(spark, collapse):
+    import contextlib
+    import io
+    import re
+
+    def text_rows(columns):
+        return spark.createDataFrame([tuple("1" for _ in columns)], ", ".join(f"{c} string" for c in columns))
+
+    deaths = text_rows(["Country", "Year", "Sex", "Cause", *DEATH_SLOTS])
+    population = text_rows(["Country", "Year", "Sex", *POP_SLOTS])
+    printed = io.StringIO()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        totals = band_totals(deaths, population, text_rows(["country", "name"]), collapse=collapse, year_as_number=True, per_key=True)
+        with contextlib.redirect_stdout(printed):
+            totals.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
+    assert sizes and max(sizes) < 8000

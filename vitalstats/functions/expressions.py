@@ -74,6 +74,19 @@ def parse_count_sql(x: str) -> str:
             f"THEN try_cast({x} AS DOUBLE) END")
 
 
+def parse_counts_sql(columns: Sequence[str]) -> str:
+    """SQL for the array of ``parse_count`` of the SQL expressions ``columns``.
+
+    Nearly all rows hold nothing but digits and nulls. One test of the whole row finds them, and
+    their cells are cast at once; only in other rows is each cell checked by itself. The loop there
+    keeps the generated code short: Java does not compile methods above 8,000 bytes of bytecode.
+    """
+    cells = ", ".join(columns)
+    plain = f"concat({', '.join(f'coalesce({c}, {sql_text(str())})' for c in columns)}) RLIKE r'^[0-9]*\\z'"
+    cast = ", ".join(f"try_cast({c} AS DOUBLE)" for c in columns)
+    return f"CASE WHEN {plain} THEN array({cast}) ELSE transform(array({cells}), x -> {parse_count_sql('x')}) END"
+
+
 def parse_positive_sql(x: str) -> str:
     """SQL like ``parse_count_sql`` in which a negative count is null too."""
     return f"CASE WHEN {parse_count_sql(x)} >= 0 THEN {parse_count_sql(x)} END"

@@ -29,7 +29,7 @@ from vitalstats.functions.expressions import (
     age_band,
     format_cause,
     parse_count,
-    parse_count_sql,
+    parse_counts_sql,
     quote,
     sum_skipping_nulls_sql,
     year_as_int,
@@ -154,22 +154,23 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     index = {label: i for i, label in enumerate(SLOT_LABELS, 1)}
     groups = band_slots(bands, default_band)
 
-    def band_sums(side: str, columns: Sequence[str]) -> list[str]:
+    def band_sums(side: str, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Each row's sums per band, so that only these are joined, shuffled and summed further."""
-        return [f"{sum_skipping_nulls_sql([parse_count_sql(quote(columns[index[s] - 1])) for s in members])} AS __{side}{k}"
-                for k, members in enumerate(groups.values())]
+        counts = rows.selectExpr(*keys, f"{parse_counts_sql([quote(c) for c in columns])} AS __c")
+        return counts.selectExpr(*keys, *[f"{sum_skipping_nulls_sql([f'__c[{index[s] - 1}]' for s in members])} AS __{side}{k}"
+                                          for k, members in enumerate(groups.values())])
 
     def summed(side: str) -> list[Column]:
         return [F.sum(f"__{side}{k}").alias(f"__{side}{k}") for k in range(len(groups))]
 
-    d = deaths.selectExpr("Country", "Year", "Sex", "Cause", *band_sums("d", DEATH_SLOTS))
+    d = band_sums("d", deaths, ["Country", "Year", "Sex", "Cause"], DEATH_SLOTS)
     if collapse:
         d = d.groupBy("Country", "Year", "Sex", "Cause").agg(*summed("d"))
     d = d.withColumn("Cause_code", format_cause("Cause"))
     d = d.where(F.col("Cause_code").isNotNull() & ~F.col("Cause_code").isin(list(exclude)))
 
     multiplicity = F.lit(1).cast("bigint") if collapse else F.count(F.lit(1))
-    p = population.selectExpr(*WIDE_JOIN_KEYS, *band_sums("p", POP_SLOTS))
+    p = band_sums("p", population, WIDE_JOIN_KEYS, POP_SLOTS)
     p = p.groupBy(*WIDE_JOIN_KEYS).agg(multiplicity.alias("__n"), *summed("p"))
 
     joined = join_country(d, countries, **join_options)
