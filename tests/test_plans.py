@@ -169,3 +169,10 @@ def test_generated_code_of_the_totals_is_short_enough_to_be_compiled(spark, coll
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
     assert sizes and max(sizes) < 8000
+
+
+def test_only_scans_that_leave_many_cores_idle_are_rebalanced(spark):
+    from vitalstats.sources.tables import spread
+
+    parts = [spread(spark.range(0, 100, 1, n), 8).rdd.getNumPartitions() for n in (2, 5, 6, 7, 20)]
+    assert parts == [8, 8, 6, 7, 20]

@@ -83,7 +83,8 @@ def parse_counts_sql(columns: Sequence[str]) -> str:
     """
     cells = ", ".join(columns)
     plain = f"concat({', '.join(f'coalesce({c}, {sql_text(str())})' for c in columns)}) RLIKE r'^[0-9]*\\z'"
-    cast = ", ".join(f"try_cast({c} AS DOUBLE)" for c in columns)
+    # Digits are read fastest as a whole number; those too long for one are read as a double.
+    cast = ", ".join(f"coalesce(CAST(try_cast({c} AS BIGINT) AS DOUBLE), try_cast({c} AS DOUBLE))" for c in columns)
     return f"CASE WHEN {plain} THEN array({cast}) ELSE transform(array({cells}), x -> {parse_count_sql('x')}) END"
 
 

@@ -22,12 +22,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Rebalance ``df`` round-robin when it has fewer partitions than the cluster runs at once.
+    """Rebalance ``df`` round-robin when its partitions leave many of the cluster's cores idle.
 
     A few large files can give fewer scan tasks than there are cores, and
-    everything pipelined after the scan then runs in those few tasks. A
-    large input already has far more splits than cores and is returned
-    unchanged. Filters and column pruning still reach the scan below the
+    everything pipelined after the scan then runs in those few tasks. Spark
+    cuts inputs into about one split per core, often one or two fewer. Moving
+    every row costs more than those idle cores, so an input whose splits
+    busy three quarters of them is returned unchanged, like a
+    large one. Filters and column pruning still reach the scan below the
     rebalance.
     """
     try:
@@ -35,7 +37,7 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
         partitions = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if partitions >= target:
+    if 4 * partitions >= 3 * target:
         return df
     return df.repartition(target)
 
