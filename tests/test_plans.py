@@ -176,3 +176,27 @@ def test_only_scans_that_leave_many_cores_idle_are_rebalanced(spark):
 
     parts = [spread(spark.range(0, 100, 1, n), 8).rdd.getNumPartitions() for n in (2, 5, 6, 7, 20)]
     assert parts == [8, 8, 6, 7, 20]
+
+
+def test_cause_shares_of_band_columns_equal_those_of_band_rows(spark):
+    from vitalstats.operators.dashboard import cause_share
+
+    bands = ["young-20", "old-80+"]
+    wide = spark.createDataFrame(
+        [("a", 1, "I64", 1.0, None), ("a", 1, "A00", 3.0, 0.0), ("a", 1, None, None, 0.0), ("b", None, "I64", 2.0, 5.0), ("b", None, "A00", None, 5.0)],
+        "Country string, Year int, Cause_code string, `young-20` float, `old-80+` float")
+    by = ["Country", "Year", "age_group_category"]
+    rows = wide.unpivot(["Country", "Year", "Cause_code"], bands, "age_group_category", "death_percentage")
+    shares = cause_share(wide, by, bands=bands, band_columns=True)
+    plain = cause_share(rows, by)
+    assert shares.columns == plain.columns
+    assert sorted(map(tuple, shares.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert ("a", 1, "young-20", "A00", 0.75) in map(tuple, shares.collect())
+    assert ("a", 1, "old-80+", "A00", None) in map(tuple, shares.collect())
+
+
+def test_cause_shares_by_country_sort_one_row_per_cause(spark, data_root):
+    from vitalstats.plans.queries import cause_share_by_country
+
+    plan = _plan(cause_share_by_country(spark, f"{data_root}/odd"))
+    assert plan.index("Expand") < plan.index("Window")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalstats.functions.expressions import quote
+
 GROUP = ["Year", "Sex", "age_group_category"]
 
 
@@ -35,7 +37,7 @@ def top_causes(rates: DataFrame, by: Sequence[str] = GROUP, k: int = 10,
 
 def cause_share(rates: DataFrame, by: Sequence[str] = GROUP,
                 rate_col: str = "death_percentage", cause_col: str = "Cause_code",
-                bands: Sequence[str] | None = None) -> DataFrame:
+                bands: Sequence[str] | None = None, band_columns: bool = False) -> DataFrame:
     """Each cause's share of the summed rate of its group (proportional mortality).
 
     Only non-null rates take part; the share is null when the group's sum
@@ -43,7 +45,13 @@ def cause_share(rates: DataFrame, by: Sequence[str] = GROUP,
     partition holds at most one row per distinct cause code, however many
     death rows stand behind the rates; the window costs one shuffle of the
     rate rows and no second pass over their inputs.
+
+    With ``band_columns`` the rates of a cause come in one row, with a column for each of ``bands``
+    instead of ``rate_col``. The result is the same, but one row per cause is shuffled and sorted
+    for all bands together.
     """
+    if band_columns:
+        return _share_by_band(rates, by, bands, cause_col)
     rows = rates.where(F.col(rate_col).isNotNull())
     if bands is not None:
         rows = rows.where(F.col("age_group_category").isin(list(bands)))
@@ -52,6 +60,20 @@ def cause_share(rates: DataFrame, by: Sequence[str] = GROUP,
     return rows.select(*by, cause_col, F.try_divide(value, total).alias("share"))
 
 
+def _share_by_band(rates: DataFrame, by: Sequence[str], bands: Sequence[str], cause_col: str) -> DataFrame:
+    ids = [c for c in by if c != "age_group_category"]
+
+    def share(band: str) -> Column:
+        """A struct, so that a share that is null differs from a rate that is missing."""
+        value = F.col(quote(band)).cast("double")
+        total = F.sum(value).over(Window.partitionBy(*ids))
+        return F.when(value.isNotNull(), F.struct(F.try_divide(value, total).alias("share"))).alias(band)
+
+    shares = rates.select(*ids, cause_col, *map(share, bands))
+    long = shares.unpivot([*ids, cause_col], [quote(b) for b in bands], "age_group_category", "__s")
+    return long.where("__s IS NOT NULL").select(*by, cause_col, "__s.share")
+
+
 def age_trend(rates: DataFrame, by: Sequence[str] = GROUP,
               rate_col: str = "death_percentage",
               bands: Sequence[str] | None = None) -> DataFrame:

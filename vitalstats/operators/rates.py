@@ -132,6 +132,7 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
                 exclude: Sequence[str] = EXCLUDED_CAUSES,
                 year_as_number: bool = False,
                 per_key: bool = False,
+                band_rows: bool = True,
                 **join_options) -> DataFrame:
     """Death and population totals per wide death row and age band.
 
@@ -150,6 +151,8 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     that compares the exact text.
     With ``per_key`` the totals are summed to one row per combination of the
     result's keys, all bands of a cause in one row of the shuffle.
+    Without ``band_rows`` the bands stay in one row: each is a column, named by its label,
+    that holds a struct of deaths and population.
     """
     index = {label: i for i, label in enumerate(SLOT_LABELS, 1)}
     groups = band_slots(bands, default_band)
@@ -184,7 +187,10 @@ def band_totals(deaths: DataFrame, population: DataFrame, countries: DataFrame,
     if per_key:
         joined = joined.groupBy(*ids).agg(*summed("d"), *summed("p"))
     per_band = [f"named_struct('deaths', __d{k}, 'population', __p{k}) AS {quote(label)}" for k, label in enumerate(groups)]
-    long = joined.selectExpr(*ids, *per_band).unpivot(ids, list(groups), "age_group_category", "__t")
+    wide = joined.selectExpr(*ids, *per_band)
+    if not band_rows:
+        return wide
+    long = wide.unpivot(ids, list(groups), "age_group_category", "__t")
     return long.selectExpr(*ids, "age_group_category", "__t.deaths AS deaths",
                            "__t.population AS population")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstats.functions.expressions import quote
 from vitalstats.functions.layout import (
     AGE_BANDS,
     COUNTRY_RATE_KEYS,
@@ -23,6 +24,7 @@ from vitalstats.functions.layout import (
 )
 from vitalstats.operators import causes, certainty, comparisons, dashboard, fitting, life_tables, quality
 from vitalstats.operators.rates import (
+    band_slots,
     band_totals,
     conform_schema,
     death_rates,
@@ -149,10 +151,11 @@ def _australian_totals(spark: SparkSession, folder: str, bands=AGE_BANDS,
     return band_totals(d, p, named, bands, default_band, collapse=collapse, year_as_number=True)
 
 
-def _all_country_totals(spark: SparkSession, folder: str, collapse: bool = False) -> DataFrame:
+def _all_country_totals(spark: SparkSession, folder: str, collapse: bool = False,
+                        band_rows: bool = True) -> DataFrame:
     deaths, population, countries = read_mortality(spark, folder)
     return band_totals(select_death_files(deaths), population, countries, collapse=collapse,
-                       year_as_number=True, per_key=True)
+                       year_as_number=True, per_key=True, band_rows=band_rows)
 
 
 def australian_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +307,12 @@ def top_causes_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def cause_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each cause's share of the summed rate of its country, year, sex and band."""
-    return dashboard.cause_share(_country_rates(spark, folder), by=_COUNTRY_GROUP)
+    totals = _all_country_totals(spark, folder, band_rows=False)
+    bands = list(band_slots())
+    keys = [c for c in totals.columns if c not in bands]
+    rates = totals.select(*keys, *[rate(F.col(quote(b)).deaths, F.col(quote(b)).population).cast("float").alias(b)
+                                   for b in bands])
+    return dashboard.cause_share(rates, by=_COUNTRY_GROUP, bands=bands, band_columns=True)
 
 
 def age_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
