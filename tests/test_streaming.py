@@ -136,7 +136,7 @@ def test_a_failed_refresh_is_not_shown_as_current(spark, scratch, monkeypatch):
     refresh = RatesRefresh(scratch)
     monkeypatch.setattr(staging, "missing_inputs", lambda *_: [])
 
-    def fail(*_):
+    def fail(*_, parts):
         raise ValueError("parts differ in width")
 
     monkeypatch.setattr(staging, "prepare_from_staged", fail)
